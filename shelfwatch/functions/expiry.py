@@ -34,12 +34,11 @@ def parse_expiry_label(label: Column) -> tuple[Column, Column]:
     that month. Years below 100 are refused in both forms. Digits must be ASCII.
     """
     text = trim_label(label)
-    year_ok = F.substring(text, 1, 4).cast("int") >= F.lit(100)
+    year_ok = F.coalesce(F.substring(text, 1, 4).try_cast("int") >= F.lit(100), F.lit(False))
     day_form = text.rlike(_DAY_FORM) & year_ok
     month_form = text.rlike(_MONTH_FORM) & year_ok
-    day_value = F.try_to_date(F.when(day_form, text), F.lit("yyyy-MM-dd"))
-    month_value = F.last_day(F.try_to_date(F.when(month_form, F.concat(text, F.lit("-01"))),
-                                           F.lit("yyyy-MM-dd")))
+    day_value = F.try_to_date(F.when(day_form, text), "yyyy-MM-dd")
+    month_value = F.last_day(F.try_to_date(F.when(month_form, F.concat(text, F.lit("-01"))), "yyyy-MM-dd"))
     expiry = F.coalesce(day_value, month_value)
     precision = (F.when(day_value.isNotNull(), F.lit("day"))
                  .when(month_value.isNotNull(), F.lit("month")))
