@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -31,13 +32,19 @@ def build_session(app_name: str = "shelfwatch", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs write snapshots, sinks and stream checkpoints below it. It must be on
-    storage every executor can reach; a missing setting is an error rather than
-    a silent fall-back to a machine-local folder.
+    Jobs write snapshots, sinks and stream checkpoints below it, so it must be
+    on storage every executor can reach. Only a local-mode session without the
+    setting gets a folder of its own (a single machine is its own cluster);
+    anywhere else a missing setting is an error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        root = tempfile.mkdtemp(prefix="shelfwatch-")
+        sc.setCheckpointDir(root)
+        root = sc.getCheckpointDir() or root
     return root.removeprefix("file:")
 
 
