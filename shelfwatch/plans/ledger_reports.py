@@ -8,19 +8,20 @@ DataFrame operations.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.dates import (
-    DEFAULT_AS_OF, date_lit, day_end_instant, instant_lit, utc_date, utc_month,
-)
-from shelfwatch.functions.predicates import distinct_by_id, live
+from shelfwatch.functions.dates import date_lit, instant_lit, utc_date, utc_month
+from shelfwatch.functions.predicates import distinct_by_id
 from shelfwatch.operators.ledger import (
-    ACCEPTED, UNKNOWN_LOT, accepted_movements, lot_balances, movement_verdicts_of,
-    running_balance_of,
+    ACCEPTED, accepted_movements, lot_balances, movement_verdicts_of, running_balance_of,
 )
 from shelfwatch.operators.lots import with_effective_expiry
+from shelfwatch.session import fresh_dir
+from shelfwatch.sources import fs
+from shelfwatch.sources.sinks import append_rows, publish_snapshot, row_fingerprint, write_monthly
 from shelfwatch.sources.tables import Tables
 
 SERIES_END = dt.date(2026, 6, 30)
@@ -179,3 +180,107 @@ def controlled_drug_register(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (monthly.withColumn("opening", F.coalesce(F.sum(net).over(w), _zero()))
             .withColumn("closing", F.col("opening") + net)
             .select("location_id", "product_id", "month", "opening", "units_in", "units_out", "closing"))
+
+
+# ---------------------------------------------------------------- append-only ledger
+
+APPEND_CUTOFF = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
+
+
+def append_verdicts(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per distinct incoming id: 'appended', 'noop' (stored identically) or 'rejected'.
+
+    An id is rejected when the stored row differs, or when incoming copies of
+    it differ among themselves. Rows are compared by a fingerprint of every
+    column, so NULLs compare equal and nothing is re-read row by row.
+    """
+    inc = (incoming.withColumn("_fp", row_fingerprint(incoming))
+           .groupBy("id").agg(F.count_distinct("_fp").alias("_variants"), F.min("_fp").alias("_fp")))
+    sto = (stored.withColumn("_sfp", row_fingerprint(stored))
+           .groupBy(F.col("id").alias("_sid")).agg(F.min("_sfp").alias("_sfp")))
+    j = inc.join(sto, inc["id"] == sto["_sid"], "left")
+    verdict = (F.when(F.col("_variants") > 1, F.lit("rejected"))
+               .when(F.col("_sfp").isNull(), F.lit("appended"))
+               .when(F.col("_sfp") == F.col("_fp"), F.lit("noop"))
+               .otherwise(F.lit("rejected")))
+    return j.select(F.col("id").alias("movement_id"), verdict.alias("verdict"))
+
+
+def append_ledger(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = APPEND_CUTOFF) -> DataFrame:
+    """Verdict per delivered movement id against the ledger stored before ``cutoff``."""
+    m = Tables(spark, tables_dir).stock_movement
+    return append_verdicts(m, m.where(F.col("recorded_at") < instant_lit(cutoff)))
+
+
+def append_to_ledger(spark: SparkSession, incoming: DataFrame, ledger_path: str, rejects_path: str) -> DataFrame:
+    """Append the new rows of a delivered batch to the ledger folder; stored rows never change.
+
+    Rejected ids are written to ``rejects_path``. Running again with the same
+    input appends nothing, because every id is then stored identically.
+    """
+    stored = (spark.read.schema(incoming.schema).parquet(ledger_path) if fs.has_children(spark, ledger_path)
+              else spark.createDataFrame([], incoming.schema))
+    v = append_verdicts(incoming, stored).persist()
+    new = distinct_by_id(incoming).join(v.where(F.col("verdict") == "appended")
+                                        .select(F.col("movement_id").alias("id")), "id", "left_semi")
+    bad = incoming.join(v.where(F.col("verdict") == "rejected").select(F.col("movement_id").alias("id")),
+                        "id", "left_semi")
+    append_rows(new, ledger_path)
+    append_rows(bad, rejects_path)
+    return v
+
+
+# ---------------------------------------------------------------- monthly layout
+
+def monthly_ledger_layout(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write distinct movements as one folder per UTC month of event time; rows per month.
+
+    The counts are read back from the written folders, so they confirm that
+    every distinct row landed exactly once.
+    """
+    path = out_dir or os.path.join(fresh_dir(spark, "monthly-ledger"), "stock_movement")
+    write_monthly(distinct_by_id(Tables(spark, tables_dir).stock_movement), "occurred_at", path)
+    return spark.read.parquet(path).groupBy("month").agg(F.count(F.lit(1)).alias("rows"))
+
+
+# ---------------------------------------------------------------- nightly jobs that write
+
+SNAPSHOT_ORDER = ["organization_id", "effective_expiry_date", "batch_id"]
+
+
+def publish_lot_snapshot(spark: SparkSession, tables_dir: str, snapshot_root: str) -> str:
+    """Nightly: rebuild the lot snapshot from the ledger and switch readers to it when complete."""
+    return publish_snapshot(spark, lot_snapshot(spark, tables_dir), snapshot_root, SNAPSHOT_ORDER)
+
+
+def run_apply_ledger(spark: SparkSession, tables_dir: str, out_root: str) -> dict[str, str]:
+    """Apply the proposed feed on top of the stored ledger under ``out_root``.
+
+    Accepted movements (with ``balance_after``) are appended to ``ledger``,
+    refused ones with their code to ``rejected``, and a new lot snapshot is
+    published under ``snapshots``. Ids already decided in an earlier run are
+    skipped and each lot continues from its stored balance, so replaying a
+    feed changes nothing.
+    """
+    t = Tables(spark, tables_dir)
+    ledger, rejected = os.path.join(out_root, "ledger"), os.path.join(out_root, "rejected")
+    feed = distinct_by_id(t.stock_movement)
+    opening = None
+    if fs.has_children(spark, ledger):
+        stored = spark.read.parquet(ledger)
+        feed = feed.join(stored.select("id"), "id", "left_anti")
+        opening = stored.groupBy("batch_id").agg(F.sum("quantity_delta").alias("balance"))
+    if fs.has_children(spark, rejected):
+        feed = feed.join(spark.read.parquet(rejected).select("id"), "id", "left_anti")
+    v = movement_verdicts_of(feed, t.stock_lot, opening).persist()
+    cols = [c for c in t.stock_movement.columns]
+    append_rows(v.where(F.col("verdict") == ACCEPTED).select(*cols, "balance_after"), ledger)
+    append_rows(v.where(F.col("verdict") != ACCEPTED).select(*cols, "verdict"), rejected)
+    v.unpersist()
+    all_accepted = spark.read.parquet(ledger).withColumn("verdict", F.lit(ACCEPTED))
+    snap = with_effective_expiry(lot_balances(t.stock_lot, all_accepted), t.product, t.drug_catalog).select(
+        F.col("id").alias("batch_id"), "organization_id", "location_id", "product_id", "batch_number",
+        "expiry_date", "effective_expiry_date", F.col("ledger_on_hand").alias("quantity_on_hand"),
+        F.col("ledger_status").alias("status"), "unit_cost_minor", "currency", "deleted_at")
+    snapshot = publish_snapshot(spark, snap, os.path.join(out_root, "snapshots"), SNAPSHOT_ORDER)
+    return {"ledger": ledger, "rejected": rejected, "snapshot": snapshot}

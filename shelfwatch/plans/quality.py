@@ -8,6 +8,8 @@ task) and join it back, instead of ranking each key's rows in a window.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -181,3 +183,60 @@ def match_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce(F.col("catalog_id"), F.col("_match")).alias("catalog_id"),
         F.when(F.col("catalog_id").isNotNull(), F.lit("linked"))
          .when(F.col("_match").isNotNull(), F.lit("barcode")).otherwise(F.lit("none")).alias("match"))
+
+
+# Error class of each rejection code.
+REJECT_CLASSES = {
+    "conflict": "conflict",
+    "invalid_state": "invalid_state",
+    "insufficient_stock": "invalid_state",
+    "below_reserved": "invalid_state",
+    "zero_delta": "invalid_state",
+    "invalid_reference": "invalid_reference",
+    "unknown_lot": "invalid_reference",
+    "no_location": "invalid_reference",
+    "location_required": "invalid_reference",
+    "invalid_expiry": "validation",
+}
+
+
+def reject_class(code: Column) -> Column:
+    return F.element_at(F.create_map(*[F.lit(x) for kv in REJECT_CLASSES.items() for x in kv]), code)
+
+
+def reject_report_of(receipts: DataFrame, movements: DataFrame) -> DataFrame:
+    """Count rejected receipts and movements per tenant and error class."""
+    r = receipts.where(F.col("verdict") != "accepted").select(
+        F.lit("receipt").alias("source"), "organization_id", F.col("verdict").alias("code"))
+    m = movements.where(F.col("verdict") != "accepted").select(
+        F.lit("movement").alias("source"), "organization_id", F.col("verdict").alias("code"))
+    return (r.unionByName(m).withColumn("class", reject_class(F.col("code")))
+            .groupBy("source", "organization_id", "class").agg(F.count(F.lit(1)).alias("rejected")))
+
+
+def reject_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected receipts and movements by tenant and error class."""
+    from shelfwatch.operators.ledger import movement_verdicts_of
+    from shelfwatch.plans.ingest import receipt_verdicts
+
+    t = Tables(spark, tables_dir)
+    return reject_report_of(receipt_verdicts(t.stock_receipt, t.stock_lot, t.outlet, t.product),
+                            movement_verdicts_of(t.stock_movement, t.stock_lot))
+
+
+def write_checked_rows(spark: SparkSession, tables_dir: str, out_root: str) -> dict[str, str]:
+    """Split lots, movements and alert rules into accepted and quarantined folders.
+
+    Quarantined rows keep all their columns plus the names of the rules they break.
+    """
+    t = Tables(spark, tables_dir)
+    paths = {}
+    for table, rules in (("stock_lot", lot_rules()), ("stock_movement", movement_rules()),
+                         ("alert_rule", alert_rule_rules())):
+        c = checked(getattr(t, table), table, rules).drop("table_name").persist()
+        ok, bad = os.path.join(out_root, "accepted", table), os.path.join(out_root, "quarantine", table)
+        c.where(F.size("violations") == 0).drop("violations").write.parquet(ok)
+        c.where(F.size("violations") > 0).write.parquet(bad)
+        c.unpersist()
+        paths[table] = bad
+    return paths
