@@ -284,3 +284,56 @@ def run_apply_ledger(spark: SparkSession, tables_dir: str, out_root: str) -> dic
         F.col("ledger_status").alias("status"), "unit_cost_minor", "currency", "deleted_at")
     snapshot = publish_snapshot(spark, snap, os.path.join(out_root, "snapshots"), SNAPSHOT_ORDER)
     return {"ledger": ledger, "rejected": rejected, "snapshot": snapshot}
+
+
+# Reference SQL (DuckDB): the guarded fold as a recursive CTE, one step per row of a lot.
+MOVEMENT_VERDICTS_SQL = """
+WITH RECURSIVE m AS (
+  SELECT DISTINCT ON (id) * FROM stock_movement
+), k AS (
+  SELECT m.id, m.batch_id, m.seq, m.quantity_delta, l.id IS NOT NULL AS known,
+         coalesce(l.quantity_reserved, 0) AS floor_qty,
+         row_number() OVER (PARTITION BY m.batch_id ORDER BY m.seq, m.id COLLATE "C") AS rn
+  FROM m LEFT JOIN stock_lot l ON l.id = m.batch_id
+), step AS (
+  SELECT k.*, CASE WHEN quantity_delta = 0 THEN 'zero_delta' WHEN NOT known THEN 'unknown_lot'
+                   WHEN quantity_delta < 0 THEN 'insufficient_stock'
+                   WHEN quantity_delta < floor_qty THEN 'below_reserved' ELSE 'accepted' END AS verdict,
+         CASE WHEN known AND quantity_delta > 0 AND quantity_delta >= floor_qty THEN quantity_delta ELSE 0 END AS bal
+  FROM k WHERE rn = 1
+  UNION ALL
+  SELECT k.*, CASE WHEN k.quantity_delta = 0 THEN 'zero_delta' WHEN NOT k.known THEN 'unknown_lot'
+                   WHEN s.bal + k.quantity_delta < 0 THEN 'insufficient_stock'
+                   WHEN s.bal + k.quantity_delta < k.floor_qty THEN 'below_reserved' ELSE 'accepted' END,
+         CASE WHEN k.known AND k.quantity_delta <> 0 AND s.bal + k.quantity_delta >= 0
+                   AND s.bal + k.quantity_delta >= k.floor_qty THEN s.bal + k.quantity_delta ELSE s.bal END
+  FROM step s JOIN k ON k.batch_id = s.batch_id AND k.rn = s.rn + 1
+)
+SELECT id AS movement_id, batch_id, seq, verdict, CASE WHEN verdict = 'accepted' THEN bal END AS balance_after
+FROM step
+"""
+
+RUNNING_BALANCE_SQL = """
+WITH m AS (SELECT DISTINCT ON (id) * FROM stock_movement WHERE quantity_delta <> 0)
+SELECT id AS movement_id, batch_id, seq,
+       CAST(sum(quantity_delta) OVER (PARTITION BY batch_id ORDER BY seq, id COLLATE "C"
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS balance_after
+FROM m
+"""
+
+MOVEMENT_HISTORY_SQL = """
+WITH m AS (SELECT DISTINCT ON (id) * FROM stock_movement)
+SELECT m.id AS movement_id, m.batch_id,
+       CAST(row_number() OVER (PARTITION BY m.batch_id ORDER BY m.occurred_at, m.id COLLATE "C") AS INTEGER) AS position,
+       m.occurred_at, m.quantity_delta, m.reason, u.name AS actor_name
+FROM m LEFT JOIN app_user u ON u.id = m.actor_id
+"""
+
+LATE_MOVEMENT_REPORT_SQL = """
+WITH m AS (SELECT DISTINCT ON (id) * FROM stock_movement)
+SELECT organization_id, location_id, strftime(timezone('UTC', recorded_at), '%Y-%m') AS month,
+       count(*) AS movements,
+       count(*) FILTER (WHERE epoch_us(recorded_at) - epoch_us(occurred_at) > 86400000000) AS late_movements,
+       max(epoch_us(recorded_at) - epoch_us(occurred_at)) / 3600000000.0 AS max_lag_hours
+FROM m GROUP BY ALL
+"""
