@@ -61,3 +61,24 @@ def assert_same(df, con, sql: str):
     assert len(got) == len(want), (len(got), len(want))
     diff = [(g, w) for g, w in zip(got, want) if g != w]
     assert not diff, diff[:3]
+
+
+def write_tables(spark, folder: str, **tables) -> str:
+    """Write small tables (lists of dicts; missing columns are NULL) with the declared schemas."""
+    from shelfwatch.sources.tables import SCHEMAS
+
+    for name in SCHEMAS:
+        rows = tables.get(name, [])
+        schema = SCHEMAS[name]
+        full = [tuple(r.get(f.name) for f in schema.fields) for r in rows]
+        spark.createDataFrame(full, schema).coalesce(1).write.mode("overwrite").parquet(
+            os.path.join(folder, f"{name}.parquet"))
+    return folder
+
+
+def ts(text: str) -> dt.datetime:
+    return dt.datetime.fromisoformat(text.replace("Z", "+00:00"))
+
+
+def d(text: str) -> dt.date:
+    return dt.date.fromisoformat(text)
