@@ -6,21 +6,24 @@ below zero or below the lot's reserved quantity; a refusal leaves the balance
 unchanged and later movements still apply. That is a fold, not a prefix sum:
 +100, -30, -500, -70 ends at 0 because -500 is refused and -70 then fits.
 
-Plan, all keyed by lot so one hash partitioning serves the join, the window
-and the fold:
-
-1. A running sum of the deltas (a JVM window) is exact for every row up to a
-   lot's first refusal. Lots that never dip below their floor are done here.
-2. Only the rows from a lot's first refusal onward go to Python: they are
-   sorted by ``(lot, seq, id)`` within partitions and folded by ``mapInArrow``
-   one Arrow batch at a time, carrying the balance across batches, so a busy
-   lot streams through a task without being held in memory.
+Plan: one hash repartition of the feed by lot, which every later step reuses.
+
+1. Copies of a movement share its lot and (seq, id), so they sit next to each
+   other after the sort and are dropped with a ``lag`` window, without a
+   separate shuffle by id.
+2. A running sum of the deltas (a JVM window) is exact for every row up to a
+   lot's first refusal, and settles every lot that never dips below its floor.
+3. One ``mapInArrow`` pass over the sorted partitions copies those verdicts
+   through as whole Arrow columns and runs the sequential fold only over the
+   rows from a lot's first refusal onward, carrying the balance across batches
+   so a busy lot streams through a task without being held in memory.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,38 +37,42 @@ UNKNOWN_LOT = "unknown_lot"
 INSUFFICIENT = "insufficient_stock"
 BELOW_RESERVED = "below_reserved"
 
-_HELPERS = ("_lot_id", "_floor", "_opening", "_applies", "_prefix", "_first_bad")
+_HELPERS = ("_lot_id", "_floor", "_opening", "_applies", "_prefix", "_first_bad", "_tail",
+            "_verdict", "_balance")
 
 
 def _fold_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sequential guarded fold over rows sorted by (lot, seq, id).
+    """Copy precomputed verdicts and fold the rows after each lot's first refusal.
 
-    The first row seen for a lot is its first refused candidate; the balance
-    before it is ``_prefix - quantity_delta``.
+    Rows arrive sorted by (lot, seq, id). The first tail row of a lot is its
+    first refused candidate; the balance before it is ``_prefix - delta``.
     """
     lot, balance = None, 0
     for rb in batches:
-        lots = rb.column("batch_id").to_pylist()
-        deltas = rb.column("quantity_delta").to_pylist()
-        floors = rb.column("_floor").to_pylist()
-        prefixes = rb.column("_prefix").to_pylist()
-        verdicts, after = [], []
-        for i, d in enumerate(deltas):
-            if lots[i] != lot:
-                lot, balance = lots[i], prefixes[i] - d
-            nb = balance + d
-            if nb < 0:
-                verdicts.append(INSUFFICIENT)
-                after.append(None)
-            elif nb < floors[i]:
-                verdicts.append(BELOW_RESERVED)
-                after.append(None)
-            else:
-                balance = nb
-                verdicts.append(ACCEPTED)
-                after.append(nb)
-        yield rb.append_column("verdict", pa.array(verdicts, pa.string())) \
-                .append_column("balance_after", pa.array(after, pa.int64()))
+        verdicts = rb.column("_verdict").to_pylist()
+        after = rb.column("_balance").to_pylist()
+        tail = np.flatnonzero(rb.column("_tail").to_numpy(zero_copy_only=False))
+        if tail.size:
+            lots = rb.column("batch_id").to_pylist()
+            deltas = rb.column("quantity_delta").to_pylist()
+            floors = rb.column("_floor").to_pylist()
+            prefixes = rb.column("_prefix").to_pylist()
+            for i in tail:
+                d = deltas[i]
+                if lots[i] != lot:
+                    lot, balance = lots[i], prefixes[i] - d
+                nb = balance + d
+                if nb < 0:
+                    verdicts[i], after[i] = INSUFFICIENT, None
+                elif nb < floors[i]:
+                    verdicts[i], after[i] = BELOW_RESERVED, None
+                else:
+                    balance = nb
+                    verdicts[i], after[i] = ACCEPTED, nb
+        keep = [n for n in rb.schema.names if n not in _HELPERS]
+        yield pa.RecordBatch.from_arrays(
+            [rb.column(n) for n in keep] + [pa.array(verdicts, pa.string()), pa.array(after, pa.int64())],
+            names=keep + ["verdict", "balance_after"])
 
 
 def movement_verdicts_of(movements: DataFrame, lots: DataFrame,
@@ -78,7 +85,7 @@ def movement_verdicts_of(movements: DataFrame, lots: DataFrame,
     a starting balance per ``batch_id`` (default 0), for applying a new feed on
     top of a stored ledger.
     """
-    m = distinct_by_id(movements)
+    m = movements.repartition("batch_id")
     lot_keys = lots.select(F.col("id").alias("_lot_id"),
                            F.coalesce(F.col("quantity_reserved"), F.lit(0).cast("long")).alias("_floor"),
                            F.col("location_id").alias("lot_location_id"),
@@ -93,32 +100,27 @@ def movement_verdicts_of(movements: DataFrame, lots: DataFrame,
     else:
         j = j.withColumn("_opening", F.lit(0).cast("long"))
 
-    applies = (F.col("quantity_delta") != 0) & F.col("_lot_id").isNotNull()
     ordered = Window.partitionBy("batch_id").orderBy("seq", "id")
     running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    j = (j.withColumn("_copy", F.coalesce(F.lag("id").over(ordered) == F.col("id"), F.lit(False)))
+         .where(~F.col("_copy")).drop("_copy"))
+    applies = (F.col("quantity_delta") != 0) & F.col("_lot_id").isNotNull()
     j = (j.withColumn("_applies", applies)
          .withColumn("_prefix", F.col("_opening") + F.sum(
              F.when(F.col("_applies"), F.col("quantity_delta")).otherwise(F.lit(0).cast("long"))
          ).over(running)))
     bad = F.col("_applies") & (F.col("_prefix") < F.greatest(F.col("_floor"), F.lit(0).cast("long")))
     j = j.withColumn("_first_bad", F.min(F.when(bad, F.struct("seq", "id"))).over(whole))
-
-    in_tail = F.col("_first_bad").isNotNull() & (F.struct("seq", "id") >= F.col("_first_bad"))
-    direct_verdict = (F.when(F.col("quantity_delta") == 0, F.lit(ZERO_DELTA))
-                      .when(F.col("_lot_id").isNull(), F.lit(UNKNOWN_LOT))
-                      .otherwise(F.lit(ACCEPTED)))
-    direct = (j.where(~(F.col("_applies") & in_tail))
-              .withColumn("verdict", direct_verdict)
-              .withColumn("balance_after", F.when(F.col("_applies"), F.col("_prefix"))))
-
-    tail = j.where(F.col("_applies") & in_tail)
-    tail_schema = T.StructType(tail.schema.fields + [
-        T.StructField("verdict", T.StringType()), T.StructField("balance_after", T.LongType())])
-    folded = (tail.repartition("batch_id")
-              .sortWithinPartitions("batch_id", "seq", "id")
-              .mapInArrow(_fold_batches, tail_schema))
-    return direct.unionByName(folded).drop(*_HELPERS)
+    tail = F.col("_applies") & F.col("_first_bad").isNotNull() & (F.struct("seq", "id") >= F.col("_first_bad"))
+    j = (j.withColumn("_tail", F.coalesce(tail, F.lit(False)))
+         .withColumn("_verdict", F.when(F.col("quantity_delta") == 0, F.lit(ZERO_DELTA))
+                     .when(F.col("_lot_id").isNull(), F.lit(UNKNOWN_LOT)).otherwise(F.lit(ACCEPTED)))
+         .withColumn("_balance", F.when(F.col("_applies"), F.col("_prefix"))))
+    out_fields = [f for f in j.schema.fields if f.name not in _HELPERS]
+    out_schema = T.StructType(out_fields + [T.StructField("verdict", T.StringType()),
+                                            T.StructField("balance_after", T.LongType())])
+    return j.sortWithinPartitions("batch_id", "seq", "id").mapInArrow(_fold_batches, out_schema)
 
 
 def lot_balances(lots: DataFrame, verdicts: DataFrame) -> DataFrame:
