@@ -129,23 +129,24 @@ def ledger_monthly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_stock_series(spark: SparkSession, tables_dir: str, end: dt.date = SERIES_END) -> DataFrame:
     """Closing on-hand per outlet and product for every day from its first accepted movement.
 
-    Daily net changes are aggregated first (one row per pair and active day),
-    the calendar is generated per pair with ``sequence``, and a running sum
-    over days carries the balance through quiet days.
+    Accepted deltas are summed per pair and active day (combined map-side, so
+    even a very busy pair shuffles at most one row per day). A window over each
+    pair's active days gives the running closing balance and the next active
+    day; each active day then expands to itself and the quiet days up to the
+    next one. No calendar is joined back.
     """
     acc = accepted_movements(verdicts(spark, tables_dir)).select(
         F.col("lot_location_id").alias("location_id"), F.col("lot_product_id").alias("product_id"),
         utc_date("occurred_at").alias("day"), "quantity_delta")
     daily = acc.groupBy("location_id", "product_id", "day").agg(F.sum("quantity_delta").alias("_net"))
-    first = daily.groupBy("location_id", "product_id").agg(F.min("day").alias("_first"))
-    calendar = (first.where(F.col("_first") <= date_lit(end))
-                .select("location_id", "product_id",
-                        F.explode(F.sequence("_first", date_lit(end))).alias("day")))
-    w = (Window.partitionBy("location_id", "product_id").orderBy("day")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (calendar.join(daily, ["location_id", "product_id", "day"], "left")
-            .select("location_id", "product_id", "day",
-                    F.sum(F.coalesce(F.col("_net"), _zero())).over(w).alias("closing_on_hand")))
+    w = Window.partitionBy("location_id", "product_id").orderBy("day")
+    last = date_lit(end)
+    runs = (daily.withColumn("closing_on_hand", F.sum("_net").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+            .withColumn("_next", F.lead("day").over(w))
+            .where(F.col("day") <= last))
+    until = F.least(F.coalesce(F.date_sub(F.col("_next"), 1), last), last)
+    return runs.select("location_id", "product_id", F.explode(F.sequence("day", until)).alias("day"),
+                       "closing_on_hand")
 
 
 def writeoff_loss_report(spark: SparkSession, tables_dir: str) -> DataFrame:
