@@ -338,3 +338,68 @@ SELECT organization_id, location_id, strftime(timezone('UTC', recorded_at), '%Y-
        max(epoch_us(recorded_at) - epoch_us(occurred_at)) / 3600000000.0 AS max_lag_hours
 FROM m GROUP BY ALL
 """
+
+# Accepted movements with their lot's columns, on top of the recursive fold above.
+_ACCEPTED_SQL = ("WITH acc AS (SELECT m.*, l.location_id AS lot_location_id, l.product_id AS lot_product_id, "
+                 "l.currency AS lot_currency, l.unit_cost_minor AS lot_unit_cost_minor "
+                 "FROM (" + MOVEMENT_VERDICTS_SQL + ") v "
+                 "JOIN (SELECT DISTINCT ON (id) * FROM stock_movement) m ON m.id = v.movement_id "
+                 "JOIN stock_lot l ON l.id = m.batch_id WHERE v.verdict = 'accepted')\n")
+
+APPLY_LEDGER_SQL = """
+WITH v AS (""" + MOVEMENT_VERDICTS_SQL + """),
+per AS (SELECT v.batch_id, sum(CASE WHEN verdict = 'accepted' THEN m.quantity_delta END) AS bal,
+               count(*) FILTER (WHERE verdict = 'accepted') AS acc, count(*) FILTER (WHERE verdict <> 'accepted') AS rej
+        FROM v JOIN (SELECT DISTINCT ON (id) * FROM stock_movement) m ON m.id = v.movement_id
+        WHERE verdict <> 'unknown_lot' GROUP BY v.batch_id)
+SELECT l.id AS batch_id, CAST(coalesce(per.bal, 0) AS BIGINT) AS quantity_on_hand,
+       CASE WHEN l.status IN ('quarantined', 'disposed') OR coalesce(per.acc, 0) = 0 THEN l.status
+            WHEN coalesce(per.bal, 0) = 0 THEN 'depleted' ELSE 'active' END AS status,
+       coalesce(per.acc, 0) AS accepted_count, coalesce(per.rej, 0) AS rejected_count
+FROM stock_lot l LEFT JOIN per ON per.batch_id = l.id
+"""
+
+BALANCE_AS_OF_SQL = _ACCEPTED_SQL + """
+SELECT batch_id, CAST(sum(quantity_delta) AS BIGINT) AS balance, count(*) AS movements FROM acc
+WHERE occurred_at <= TIMESTAMPTZ '2026-03-31 23:59:59.999999+00' AND recorded_at <= TIMESTAMPTZ '2026-04-30 23:59:59.999999+00'
+GROUP BY batch_id
+"""
+
+RECONCILE_LEDGER_SQL = _ACCEPTED_SQL + """, b AS (SELECT batch_id, sum(quantity_delta) AS bal FROM acc GROUP BY batch_id)
+SELECT l.id AS batch_id, l.quantity_on_hand AS cached_on_hand, CAST(coalesce(b.bal, 0) AS BIGINT) AS ledger_on_hand,
+       CAST(l.quantity_on_hand - coalesce(b.bal, 0) AS BIGINT) AS drift
+FROM stock_lot l LEFT JOIN b ON b.batch_id = l.id WHERE l.quantity_on_hand <> coalesce(b.bal, 0)
+"""
+
+LEDGER_MONTHLY_SUMMARY_SQL = _ACCEPTED_SQL + """
+SELECT organization_id, location_id, strftime(timezone('UTC', occurred_at), '%Y-%m') AS month, reason,
+       count(*) AS movements,
+       CAST(coalesce(sum(quantity_delta) FILTER (WHERE quantity_delta > 0), 0) AS BIGINT) AS units_in,
+       CAST(coalesce(sum(-quantity_delta) FILTER (WHERE quantity_delta < 0), 0) AS BIGINT) AS units_out
+FROM acc GROUP BY ALL
+"""
+
+WRITEOFF_LOSS_REPORT_SQL = _ACCEPTED_SQL + """
+SELECT organization_id, CASE WHEN lot_unit_cost_minor IS NOT NULL THEN lot_currency END AS currency,
+       strftime(timezone('UTC', occurred_at), '%Y-%m') AS month,
+       CAST(sum(-quantity_delta) AS BIGINT) AS units_lost,
+       CAST(CASE WHEN lot_unit_cost_minor IS NOT NULL THEN sum(-quantity_delta * lot_unit_cost_minor) END AS BIGINT) AS value_lost
+FROM acc WHERE reason IN ('expiry_writeoff', 'disposal', 'damage') AND quantity_delta < 0
+GROUP BY organization_id, CASE WHEN lot_unit_cost_minor IS NOT NULL THEN lot_currency END,
+         strftime(timezone('UTC', occurred_at), '%Y-%m'), lot_unit_cost_minor IS NOT NULL
+"""
+
+CONTROLLED_DRUG_REGISTER_SQL = _ACCEPTED_SQL + """,
+mm AS (SELECT lot_location_id AS location_id, lot_product_id AS product_id,
+              strftime(timezone('UTC', occurred_at), '%Y-%m') AS month,
+              coalesce(sum(quantity_delta) FILTER (WHERE quantity_delta > 0), 0) AS units_in,
+              coalesce(sum(-quantity_delta) FILTER (WHERE quantity_delta < 0), 0) AS units_out
+       FROM acc JOIN product p ON p.id = acc.lot_product_id AND p.is_controlled GROUP BY ALL)
+SELECT location_id, product_id, month,
+       CAST(coalesce(sum(units_in - units_out) OVER (PARTITION BY location_id, product_id ORDER BY month
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS BIGINT) AS opening,
+       CAST(units_in AS BIGINT) AS units_in, CAST(units_out AS BIGINT) AS units_out,
+       CAST(sum(units_in - units_out) OVER (PARTITION BY location_id, product_id ORDER BY month
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS closing
+FROM mm
+"""

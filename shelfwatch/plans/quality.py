@@ -240,3 +240,107 @@ def write_checked_rows(spark: SparkSession, tables_dir: str, out_root: str) -> d
         c.unpersist()
         paths[table] = bad
     return paths
+
+
+# Reference SQL (DuckDB) for the integrity checks.
+CHECK_UNIQUE_KEYS_SQL = """
+WITH lot AS (SELECT DISTINCT ON (id) * FROM stock_lot WHERE deleted_at IS NULL
+               AND location_id IS NOT NULL AND product_id IS NOT NULL AND batch_number IS NOT NULL AND expiry_date IS NOT NULL),
+lot_w AS (SELECT id, first_value(id) OVER (PARTITION BY location_id, product_id, batch_number, expiry_date
+                                          ORDER BY received_at, id COLLATE "C") AS kept FROM lot),
+prod AS (SELECT id, first_value(id) OVER (PARTITION BY organization_id, sku ORDER BY created_at, id COLLATE "C") AS kept
+         FROM (SELECT DISTINCT ON (id) * FROM product WHERE deleted_at IS NULL AND organization_id IS NOT NULL AND sku IS NOT NULL)),
+outl AS (SELECT id, first_value(id) OVER (PARTITION BY organization_id, code ORDER BY created_at, id COLLATE "C") AS kept
+         FROM (SELECT DISTINCT ON (id) * FROM outlet WHERE deleted_at IS NULL AND organization_id IS NOT NULL AND code IS NOT NULL)),
+mem AS (SELECT id, first_value(id) OVER (PARTITION BY organization_id, user_id ORDER BY created_at, id COLLATE "C") AS kept
+        FROM (SELECT DISTINCT ON (id) * FROM membership WHERE deleted_at IS NULL AND organization_id IS NOT NULL AND user_id IS NOT NULL)),
+org AS (SELECT id, first_value(id) OVER (PARTITION BY slug ORDER BY created_at, id COLLATE "C") AS kept
+        FROM (SELECT DISTINCT ON (id) * FROM organization WHERE deleted_at IS NULL AND slug IS NOT NULL)),
+usr AS (SELECT id, first_value(id) OVER (PARTITION BY email ORDER BY id COLLATE "C") AS kept
+        FROM (SELECT DISTINCT ON (id) * FROM app_user WHERE deleted_at IS NULL AND email IS NOT NULL))
+SELECT 'stock_lot' AS table_name, id AS row_id, kept AS kept_id FROM lot_w WHERE id <> kept
+UNION ALL SELECT 'product', id, kept FROM prod WHERE id <> kept
+UNION ALL SELECT 'outlet', id, kept FROM outl WHERE id <> kept
+UNION ALL SELECT 'membership', id, kept FROM mem WHERE id <> kept
+UNION ALL SELECT 'organization', id, kept FROM org WHERE id <> kept
+UNION ALL SELECT 'app_user', id, kept FROM usr WHERE id <> kept
+"""
+
+DEDUPE_ALERTS_SQL = """
+WITH e AS (SELECT DISTINCT ON (id) * FROM alert_event)
+SELECT id AS event_id,
+       CASE WHEN batch_id IS NULL THEN 'kept'
+            WHEN id = first_value(id) OVER (PARTITION BY alert_rule_id, batch_id ORDER BY fired_at, id COLLATE "C")
+            THEN 'kept' ELSE 'duplicate' END AS verdict
+FROM e
+"""
+
+MATCH_CATALOG_SQL = """
+WITH p AS (SELECT * FROM product WHERE deleted_at IS NULL),
+cand AS (
+  SELECT p.id AS pid, c.id AS cid,
+         row_number() OVER (PARTITION BY p.id ORDER BY (c.organization_id IS NULL), c.id COLLATE "C") AS rn
+  FROM p JOIN drug_catalog c ON c.gtin = p.barcode AND c.deleted_at IS NULL
+   AND (c.organization_id IS NULL OR c.organization_id = p.organization_id)
+  WHERE p.catalog_id IS NULL
+)
+SELECT p.id AS product_id, coalesce(p.catalog_id, cand.cid) AS catalog_id,
+       CASE WHEN p.catalog_id IS NOT NULL THEN 'linked' WHEN cand.cid IS NOT NULL THEN 'barcode' ELSE 'none' END AS match
+FROM p LEFT JOIN cand ON cand.pid = p.id AND cand.rn = 1
+"""
+
+CHECK_ROWS_SQL = """
+WITH lot AS (SELECT DISTINCT ON (id) * FROM stock_lot),
+mv AS (SELECT DISTINCT ON (id) * FROM stock_movement),
+ru AS (SELECT DISTINCT ON (id) * FROM alert_rule),
+v AS (
+  SELECT 'stock_lot' AS table_name, id AS row_id, list_filter([
+    CASE WHEN quantity_on_hand < 0 THEN 'batch_quantity_non_negative' END,
+    CASE WHEN quantity_reserved < 0 OR quantity_reserved > quantity_on_hand THEN 'batch_reserved_within_hand' END,
+    CASE WHEN manufactured_date IS NOT NULL AND expiry_date <= manufactured_date THEN 'batch_expiry_after_manufacture' END,
+    CASE WHEN status NOT IN ('active', 'quarantined', 'depleted', 'disposed') THEN 'batch_status_enum' END,
+    CASE WHEN expiry_precision NOT IN ('day', 'month') THEN 'batch_precision_enum' END], lambda x: x IS NOT NULL) AS violations
+  FROM lot
+  UNION ALL
+  SELECT 'stock_movement', id, list_filter([
+    CASE WHEN quantity_delta = 0 THEN 'stock_movement_delta_non_zero' END,
+    CASE WHEN reason NOT IN ('receipt', 'dispense', 'sale', 'return_from_customer', 'adjustment', 'stock_count',
+         'transfer_out', 'transfer_in', 'disposal', 'return_to_supplier', 'recall', 'damage', 'expiry_writeoff')
+         THEN 'stock_movement_reason_enum' END], lambda x: x IS NOT NULL)
+  FROM mv
+  UNION ALL
+  SELECT 'alert_rule', id, list_filter([
+    CASE WHEN kind = 'expiry' AND threshold_days IS NULL THEN 'alert_rule_expiry_needs_threshold' END,
+    CASE WHEN kind NOT IN ('expiry', 'low_stock', 'out_of_stock', 'licence_expiry', 'no_movement') THEN 'alert_rule_kind_enum' END],
+    lambda x: x IS NOT NULL)
+  FROM ru
+)
+SELECT table_name, row_id, list_sort(violations) AS violations FROM v WHERE len(violations) > 0
+"""
+
+ORPHAN_REPORT_SQL = """
+WITH refs AS (
+  SELECT 'stock_lot.product_id' AS reference, c.id AS child_id, c.organization_id AS corg, p.id AS pid, p.organization_id AS porg
+    FROM (SELECT DISTINCT ON (id) * FROM stock_lot) c LEFT JOIN product p ON p.id = c.product_id WHERE c.product_id IS NOT NULL
+  UNION ALL SELECT 'stock_lot.location_id', c.id, c.organization_id, p.id, p.organization_id
+    FROM (SELECT DISTINCT ON (id) * FROM stock_lot) c LEFT JOIN outlet p ON p.id = c.location_id WHERE c.location_id IS NOT NULL
+  UNION ALL SELECT 'stock_movement.batch_id', c.id, c.organization_id, p.id, p.organization_id
+    FROM (SELECT DISTINCT ON (id) * FROM stock_movement) c LEFT JOIN stock_lot p ON p.id = c.batch_id WHERE c.batch_id IS NOT NULL
+  UNION ALL SELECT 'product.catalog_id', c.id, c.organization_id, p.id, p.organization_id
+    FROM (SELECT DISTINCT ON (id) * FROM product) c LEFT JOIN drug_catalog p ON p.id = c.catalog_id WHERE c.catalog_id IS NOT NULL
+  UNION ALL SELECT 'membership.user_id', c.id, c.organization_id, p.id, NULL
+    FROM (SELECT DISTINCT ON (id) * FROM membership) c LEFT JOIN app_user p ON p.id = c.user_id WHERE c.user_id IS NOT NULL
+  UNION ALL SELECT 'alert_rule.location_id', c.id, c.organization_id, p.id, p.organization_id
+    FROM (SELECT DISTINCT ON (id) * FROM alert_rule) c LEFT JOIN outlet p ON p.id = c.location_id WHERE c.location_id IS NOT NULL
+  UNION ALL SELECT 'alert_rule.product_id', c.id, c.organization_id, p.id, p.organization_id
+    FROM (SELECT DISTINCT ON (id) * FROM alert_rule) c LEFT JOIN product p ON p.id = c.product_id WHERE c.product_id IS NOT NULL
+  UNION ALL SELECT 'alert_event.alert_rule_id', c.id, c.organization_id, p.id, p.organization_id
+    FROM (SELECT DISTINCT ON (id) * FROM alert_event) c LEFT JOIN alert_rule p ON p.id = c.alert_rule_id WHERE c.alert_rule_id IS NOT NULL
+  UNION ALL SELECT 'alert_event.batch_id', c.id, c.organization_id, p.id, p.organization_id
+    FROM (SELECT DISTINCT ON (id) * FROM alert_event) c LEFT JOIN stock_lot p ON p.id = c.batch_id WHERE c.batch_id IS NOT NULL
+  UNION ALL SELECT 'recall.catalog_id', c.id, c.organization_id, p.id, p.organization_id
+    FROM (SELECT DISTINCT ON (id) * FROM recall) c LEFT JOIN drug_catalog p ON p.id = c.catalog_id WHERE c.catalog_id IS NOT NULL
+)
+SELECT reference, child_id, CASE WHEN pid IS NULL THEN 'missing' ELSE 'other_tenant' END AS verdict
+FROM refs WHERE pid IS NULL OR (porg IS NOT NULL AND corg IS NOT NULL AND porg <> corg)
+"""

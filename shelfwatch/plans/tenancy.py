@@ -167,3 +167,60 @@ def tenant_activity_summary(spark: SparkSession, tables_dir: str, as_of: dt.date
         out = out.join(p, "organization_id", "left")
     names = ["outlets", "products", "lots", "members", "movements_30d", "receipts"]
     return out.select("organization_id", *[F.coalesce(F.col(n), F.lit(0).cast("long")).alias(n) for n in names])
+
+
+# Reference SQL (DuckDB) for the membership and access jobs.
+_LIVE_ACTIVE_MEMBERSHIP_SQL = """
+lam AS (SELECT m.* FROM membership m JOIN organization o ON o.id = m.organization_id AND o.deleted_at IS NULL
+        WHERE m.deleted_at IS NULL AND m.status = 'active')
+"""
+
+USER_MEMBERSHIPS_SQL = "WITH" + _LIVE_ACTIVE_MEMBERSHIP_SQL + """
+SELECT id AS membership_id, user_id, organization_id, role, coalesce(permissions, []) AS permissions FROM lam
+"""
+
+RESOLVE_ACTIVE_ORG_SQL = "WITH" + _LIVE_ACTIVE_MEMBERSHIP_SQL + """,
+r AS (SELECT DISTINCT ON (id) * FROM stock_receipt),
+per_user AS (SELECT user_id, list(DISTINCT organization_id) AS orgs FROM lam GROUP BY user_id)
+SELECT r.id AS receipt_id,
+       CASE WHEN r.organization_id IS NOT NULL THEN
+                 CASE WHEN list_contains(coalesce(u.orgs, []), r.organization_id) THEN r.organization_id END
+            WHEN len(coalesce(u.orgs, [])) = 1 THEN u.orgs[1] END AS resolved_organization_id
+FROM r LEFT JOIN per_user u ON u.user_id = r.submitted_by
+"""
+
+AUTHORIZE_ACTIONS_SQL = "WITH" + _LIVE_ACTIVE_MEMBERSHIP_SQL + """,
+roles(role, caps) AS (VALUES
+  ('viewer', ['inventory.read']),
+  ('staff', ['inventory.read', 'inventory.write', 'alerts.acknowledge']),
+  ('pharmacist', ['inventory.read', 'inventory.write', 'alerts.acknowledge', 'inventory.adjust', 'catalog.write', 'disposal.approve']),
+  ('admin', ['inventory.read', 'inventory.write', 'alerts.acknowledge', 'inventory.adjust', 'catalog.write', 'disposal.approve', 'staff.manage']),
+  ('owner', ['inventory.read', 'inventory.write', 'alerts.acknowledge', 'inventory.adjust', 'catalog.write', 'disposal.approve', 'staff.manage', 'org.manage'])),
+m AS (SELECT DISTINCT ON (id) id, actor_id, organization_id,
+             CASE WHEN reason = 'receipt' THEN 'inventory.write' ELSE 'inventory.adjust' END AS capability
+      FROM stock_movement)
+SELECT m.id AS movement_id, m.capability,
+       coalesce(bool_or(list_contains(coalesce(roles.caps, []), m.capability)
+                        OR list_contains(coalesce(lam.permissions, []), m.capability)), false) AS allowed
+FROM m LEFT JOIN lam ON lam.user_id = m.actor_id AND lam.organization_id = m.organization_id
+LEFT JOIN roles ON roles.role = lam.role
+GROUP BY m.id, m.capability
+"""
+
+IDENTITY_SCOPE_SQL = "WITH" + _LIVE_ACTIVE_MEMBERSHIP_SQL + """,
+vis AS (SELECT * FROM membership WHERE deleted_at IS NULL)
+SELECT DISTINCT s.id AS session_id, v.id AS visible_id
+FROM lam s JOIN vis v ON v.organization_id = s.organization_id OR v.user_id = s.user_id
+"""
+
+TENANT_ACTIVITY_SUMMARY_SQL = """
+SELECT o.id AS organization_id,
+  (SELECT count(*) FROM outlet x WHERE x.organization_id = o.id AND x.deleted_at IS NULL) AS outlets,
+  (SELECT count(*) FROM product x WHERE x.organization_id = o.id AND x.deleted_at IS NULL) AS products,
+  (SELECT count(*) FROM stock_lot x WHERE x.organization_id = o.id AND x.deleted_at IS NULL) AS lots,
+  (SELECT count(*) FROM membership x WHERE x.organization_id = o.id AND x.deleted_at IS NULL AND x.status = 'active') AS members,
+  (SELECT count(DISTINCT id) FROM stock_movement x WHERE x.organization_id = o.id
+      AND x.occurred_at >= TIMESTAMPTZ '2026-06-01 00:00:00+00' AND x.occurred_at < TIMESTAMPTZ '2026-07-01 00:00:00+00') AS movements_30d,
+  (SELECT count(DISTINCT id) FROM stock_receipt x WHERE x.organization_id = o.id) AS receipts
+FROM organization o
+"""
