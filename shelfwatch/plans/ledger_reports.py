@@ -403,3 +403,28 @@ SELECT location_id, product_id, month,
             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS closing
 FROM mm
 """
+
+# The streaming ledger's answer: the batch verdicts plus the lot status after each row.
+STREAM_LEDGER_SQL = MOVEMENT_VERDICTS_SQL.replace(
+    """SELECT id AS movement_id, batch_id, seq, verdict, CASE WHEN verdict = 'accepted' THEN bal END AS balance_after
+FROM step""",
+    """SELECT step.id AS movement_id, step.batch_id, step.seq, verdict,
+       CASE WHEN verdict = 'accepted' THEN bal END AS balance_after,
+       CASE WHEN NOT known THEN NULL WHEN l.status IN ('quarantined', 'disposed') THEN l.status
+            WHEN bal = 0 THEN 'depleted' ELSE 'active' END AS status_after
+FROM step LEFT JOIN stock_lot l ON l.id = step.batch_id""")
+
+STREAM_HOURLY_DISPENSE_SQL = """
+WITH m AS (SELECT DISTINCT ON (id) * FROM stock_movement WHERE reason IN ('dispense', 'sale') AND quantity_delta < 0)
+SELECT location_id, time_bucket(INTERVAL 1 HOUR, occurred_at) AS window_start, count(*) AS movements,
+       CAST(sum(-quantity_delta) AS BIGINT) AS units
+FROM m GROUP BY ALL
+"""
+
+STREAM_ALERT_DEDUP_SQL = """
+WITH e AS (SELECT DISTINCT ON (id) * FROM alert_event)
+SELECT id AS event_id, alert_rule_id, batch_id FROM e
+WHERE batch_id IS NULL
+   OR id = (SELECT x.id FROM e x WHERE x.alert_rule_id = e.alert_rule_id AND x.batch_id = e.batch_id
+            ORDER BY x.fired_at, x.id COLLATE "C" LIMIT 1)
+"""
