@@ -106,8 +106,20 @@ def busiest_tenant(lots: DataFrame) -> str | None:
     return row[0] if row else None
 
 
+def known_tenant(t: Tables, organization_id: str | None) -> str | None:
+    """The id itself when an organization row has it, else None (one pruned lookup)."""
+    if organization_id is None:
+        return None
+    hit = t.organization.where(F.col("id") == organization_id).select("id").limit(1).collect()
+    return organization_id if hit else None
+
+
 def tenant_rows(t: Tables, organization_id: str | None) -> dict[str, DataFrame]:
-    """One tenant's rows of every exported table, plus the shared rows it may read."""
+    """One tenant's rows of every exported table, plus the shared rows it may read.
+
+    An unknown or missing tenant exports nothing, shared rows included.
+    """
+    organization_id = known_tenant(t, organization_id)
     out = {}
     for name in EXPORT_TABLES:
         df = getattr(t, name)
