@@ -428,3 +428,32 @@ WHERE batch_id IS NULL
    OR id = (SELECT x.id FROM e x WHERE x.alert_rule_id = e.alert_rule_id AND x.batch_id = e.batch_id
             ORDER BY x.fired_at, x.id COLLATE "C" LIMIT 1)
 """
+
+APPEND_LEDGER_SQL = """
+WITH inc AS (SELECT id, count(DISTINCT m) AS variants, any_value(m) AS row FROM stock_movement m GROUP BY id),
+sto AS (SELECT id, any_value(m) AS row FROM stock_movement m
+        WHERE recorded_at < TIMESTAMPTZ '2026-06-01 00:00:00+00' GROUP BY id)
+SELECT inc.id AS movement_id,
+       CASE WHEN inc.variants > 1 THEN 'rejected' WHEN sto.id IS NULL THEN 'appended'
+            WHEN sto.row IS NOT DISTINCT FROM inc.row THEN 'noop' ELSE 'rejected' END AS verdict
+FROM inc LEFT JOIN sto ON sto.id = inc.id
+"""
+
+MONTHLY_LEDGER_LAYOUT_SQL = """
+SELECT strftime(timezone('UTC', occurred_at), '%Y_%m') AS month, count(*) AS rows
+FROM (SELECT DISTINCT ON (id) * FROM stock_movement) GROUP BY 1
+"""
+
+LOT_SNAPSHOT_SQL = """
+WITH led AS (""" + APPLY_LEDGER_SQL + """),
+ee AS (SELECT l.id,
+         CASE WHEN l.opened_at IS NULL OR c.id IS NULL OR c.shelf_life_after_opening_days IS NULL
+                   OR (c.organization_id IS NOT NULL AND c.organization_id <> l.organization_id)
+              THEN l.expiry_date
+              ELSE least(l.expiry_date, CAST(CAST(timezone('UTC', l.opened_at) AS DATE)
+                                            + c.shelf_life_after_opening_days AS DATE)) END AS eed
+       FROM stock_lot l LEFT JOIN product p ON p.id = l.product_id LEFT JOIN drug_catalog c ON c.id = p.catalog_id)
+SELECT l.id AS batch_id, l.organization_id, l.location_id, l.product_id, l.batch_number, l.expiry_date,
+       ee.eed AS effective_expiry_date, led.quantity_on_hand, led.status, l.unit_cost_minor, l.currency, l.deleted_at
+FROM stock_lot l JOIN led ON led.batch_id = l.id JOIN ee ON ee.id = l.id
+"""

@@ -344,3 +344,23 @@ WITH refs AS (
 SELECT reference, child_id, CASE WHEN pid IS NULL THEN 'missing' ELSE 'other_tenant' END AS verdict
 FROM refs WHERE pid IS NULL OR (porg IS NOT NULL AND corg IS NOT NULL AND porg <> corg)
 """
+
+
+def _reject_report_sql() -> str:
+    from shelfwatch.plans.ingest import RECEIVE_STOCK_SQL
+    from shelfwatch.plans.ledger_reports import MOVEMENT_VERDICTS_SQL
+
+    classes = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in REJECT_CLASSES.items())
+    return f"""
+WITH rj AS (
+  SELECT 'receipt' AS source, r.organization_id, v.verdict FROM ({RECEIVE_STOCK_SQL}) v
+  JOIN (SELECT DISTINCT ON (id) * FROM stock_receipt) r ON r.id = v.request_id WHERE v.verdict <> 'accepted'
+  UNION ALL
+  SELECT 'movement', m.organization_id, v.verdict FROM ({MOVEMENT_VERDICTS_SQL}) v
+  JOIN (SELECT DISTINCT ON (id) * FROM stock_movement) m ON m.id = v.movement_id WHERE v.verdict <> 'accepted'
+)
+SELECT source, organization_id, CASE verdict {classes} END AS class, count(*) AS rejected FROM rj GROUP BY ALL
+"""
+
+
+REJECT_REPORT_SQL = _reject_report_sql()

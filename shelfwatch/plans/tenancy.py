@@ -236,3 +236,17 @@ SELECT o.id AS organization_id,
   (SELECT count(DISTINCT id) FROM stock_receipt x WHERE x.organization_id = o.id) AS receipts
 FROM organization o
 """
+
+TENANT_EXPORT_SQL = """
+WITH t AS (SELECT organization_id AS org FROM stock_lot GROUP BY 1 ORDER BY count(*) DESC, org COLLATE "C" LIMIT 1)
+SELECT 'organization' AS table_name, (SELECT count(*) FROM organization, t WHERE id = t.org) AS rows
+UNION ALL SELECT 'outlet', (SELECT count(*) FROM outlet, t WHERE organization_id = t.org)
+UNION ALL SELECT 'membership', (SELECT count(*) FROM membership, t WHERE organization_id = t.org)
+UNION ALL SELECT 'product', (SELECT count(*) FROM product, t WHERE organization_id = t.org)
+UNION ALL SELECT 'stock_lot', (SELECT count(*) FROM stock_lot, t WHERE organization_id = t.org)
+UNION ALL SELECT 'stock_movement', (SELECT count(*) FROM stock_movement, t WHERE organization_id = t.org)
+UNION ALL SELECT 'alert_rule', (SELECT count(*) FROM alert_rule, t WHERE organization_id = t.org)
+UNION ALL SELECT 'alert_event', (SELECT count(*) FROM alert_event, t WHERE organization_id = t.org)
+UNION ALL SELECT 'recall', (SELECT count(*) FROM recall, t WHERE organization_id IS NULL OR organization_id = t.org)
+UNION ALL SELECT 'drug_catalog', (SELECT count(*) FROM drug_catalog, t WHERE organization_id IS NULL OR organization_id = t.org)
+"""
