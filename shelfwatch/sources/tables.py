@@ -126,3 +126,28 @@ class Tables:
         if name in SCHEMAS:
             return read_table(self.spark, self.tables_dir, name)
         raise AttributeError(name)
+
+
+def read_jdbc_table(spark: SparkSession, url: str, name: str, predicates: list[str] | None = None,
+                    properties: dict[str, str] | None = None) -> DataFrame:
+    """Read one stock table from a live database into its declared schema.
+
+    ``predicates`` (for example one tenant range or one month each) become
+    one partition apiece, so the read is parallel. Array columns that the
+    database hands over as JSON text are parsed with ``from_json``; other
+    columns are cast to their declared types.
+    """
+    from pyspark.sql import functions as F
+
+    props = dict(properties or {})
+    df = (spark.read.jdbc(url, name, predicates=predicates, properties=props) if predicates
+          else spark.read.jdbc(url, name, properties=props))
+    source = dict(df.dtypes)
+    cols = []
+    for field in SCHEMAS[name].fields:
+        c = F.col(field.name)
+        if isinstance(field.dataType, T.ArrayType) and source.get(field.name) == "string":
+            cols.append(F.from_json(c, field.dataType).alias(field.name))
+        else:
+            cols.append(c.cast(field.dataType).alias(field.name))
+    return df.select(*cols)
