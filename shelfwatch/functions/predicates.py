@@ -44,3 +44,17 @@ def tenant_or_global_scope(df: DataFrame, organization_id: str | None,
 def distinct_by_id(df: DataFrame, key: str = "id") -> DataFrame:
     """Collapse rows that repeat an id (they are exact copies) to one."""
     return df.dropDuplicates([key])
+
+
+def live_rows(df: DataFrame, active_only: bool = False) -> DataFrame:
+    """Drop soft-deleted rows and, for lots when asked, every status but 'active'."""
+    return df.where(live_active_lot() if active_only else live())
+
+
+def filter_lots(lots: DataFrame, location_id: str | None = None, product_id: str | None = None,
+                lot_id: str | None = None) -> DataFrame:
+    """Optional equality filters on outlet, product and lot id; each one given becomes a pushed filter."""
+    for column, value in (("location_id", location_id), ("product_id", product_id), ("id", lot_id)):
+        if value is not None:
+            lots = lots.where(F.col(column) == F.lit(value))
+    return lots

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.dates import DEFAULT_AS_OF, date_lit
-from shelfwatch.functions.predicates import live, live_active_lot
+from shelfwatch.functions.predicates import filter_lots, live, live_active_lot, live_rows
 from shelfwatch.functions.text import contains_ci
 from shelfwatch.operators.lots import with_effective_expiry
 from shelfwatch.plans.stock_reports import product_rollup_of
@@ -75,13 +75,7 @@ def list_lots_page(spark: SparkSession, tables_dir: str, location_id: str | None
     if within_days is not None and not 0 <= within_days <= 3650:
         raise ValueError("within_days must be within 0..3650")
     t = Tables(spark, tables_dir)
-    lots = t.stock_lot.where(live())
-    if not include_depleted:
-        lots = lots.where(F.col("status") == "active")
-    if location_id is not None:
-        lots = lots.where(F.col("location_id") == location_id)
-    if product_id is not None:
-        lots = lots.where(F.col("product_id") == product_id)
+    lots = filter_lots(live_rows(t.stock_lot, active_only=not include_depleted), location_id, product_id)
     if q is not None:
         lots = lots_matching(lots, t.product, q)
     lots = with_effective_expiry(lots, t.product, t.drug_catalog)
@@ -95,12 +89,21 @@ def list_lots_page(spark: SparkSession, tables_dir: str, location_id: str | None
                     "effective_expiry_date", "has_more", "next_after_id"))
 
 
+def offset_page(rows: DataFrame, window: Window, offset: int, limit: int) -> DataFrame:
+    """Positions offset+1 .. offset+limit within each partition of ``window``, with ``position``.
+
+    The upper bound lets Spark trim every map task to offset+limit rows per
+    partition before the shuffle.
+    """
+    return (rows.withColumn("position", F.row_number().over(window))
+            .where((F.col("position") > offset) & (F.col("position") <= offset + limit)))
+
+
 def offset_page_lots(spark: SparkSession, tables_dir: str, offset: int = 100, limit: int = 50) -> DataFrame:
     """Positions offset+1 .. offset+limit of each tenant's live active lots in FEFO order."""
     t = Tables(spark, tables_dir)
     lots = with_effective_expiry(t.stock_lot.where(live_active_lot()), t.product, t.drug_catalog)
-    return (lots.withColumn("position", F.row_number().over(_fefo_window()))
-            .where((F.col("position") > offset) & (F.col("position") <= offset + limit))
+    return (offset_page(lots, _fefo_window(), offset, limit)
             .select("organization_id", "position", F.col("id").alias("batch_id")))
 
 
