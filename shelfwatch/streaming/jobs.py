@@ -180,26 +180,38 @@ ALERT_OUT = T.StructType([T.StructField("event_id", T.StringType()),
                           T.StructField("fired_at", T.TimestampType())])
 
 
+ALERT_STATE = T.StructType([T.StructField("stored_event_id", T.StringType())])
+
+
+def _store_first(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Store the first event of a key, once: later events and replays of the key store nothing."""
+    if state.exists:
+        return
+    pdf = pd.concat(list(chunks), ignore_index=True).sort_values(["fired_at", "event_id"], kind="mergesort")
+    first = pdf.iloc[[0]][ALERT_OUT.fieldNames()]
+    state.update((first["event_id"].iloc[0],))
+    yield first
+
+
 def run_stream_alert_dedup(spark: SparkSession, tables_dir: str, out_root: str, checkpoint: str,
                            max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Store each (rule, lot) alert once, checking every batch against the stored sink."""
+    """Store each (rule, lot) alert once across micro-batches, restarts and replays.
+
+    The de-duplication key is (rule, lot), or the event id for events without
+    a lot; keyed state remembers which keys are stored, so nothing is re-read
+    from the sink and no watermark can let an alert fire twice.
+    """
     events = read_stream(spark, tables_dir, "alert_event", max_files).select(
         F.col("id").alias("event_id"), "alert_rule_id", "batch_id", "fired_at")
+    key = F.when(F.col("batch_id").isNull(), F.concat(F.lit("event\u0000"), F.col("event_id"))) \
+        .otherwise(F.concat_ws("\u0000", F.lit("pair"), F.col("alert_rule_id"), F.col("batch_id")))
+    stored = events.withColumn("_key", key).groupBy("_key").applyInPandasWithState(
+        _store_first, ALERT_OUT, ALERT_STATE, "append", GroupStateTimeout.NoTimeout)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        stored = read_epochs(spark, out_root, ALERT_OUT, before_epoch=epoch_id)
-        b = batch.dropDuplicates(["event_id"]).join(stored.select("event_id"), "event_id", "left_anti")
-        with_lot = b.where(F.col("batch_id").isNotNull())
-        first = (with_lot.groupBy("alert_rule_id", "batch_id")
-                 .agg(F.min_by(F.struct("event_id", "fired_at"), F.struct("fired_at", "event_id")).alias("_e"))
-                 .select(F.col("_e.event_id").alias("event_id"), "alert_rule_id", "batch_id",
-                         F.col("_e.fired_at").alias("fired_at")))
-        fresh = first.join(stored.where(F.col("batch_id").isNotNull()).select("alert_rule_id", "batch_id"),
-                           ["alert_rule_id", "batch_id"], "left_anti")
-        keep = fresh.unionByName(b.where(F.col("batch_id").isNull()).select(*ALERT_OUT.fieldNames()))
-        write_epoch(keep, out_root, epoch_id)
+        write_epoch(batch, out_root, epoch_id)
 
-    return _start(events, checkpoint, available_now, handle)
+    return _start(stored, checkpoint, available_now, handle)
 
 
 def stream_alert_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -295,37 +307,42 @@ def stream_hourly_dispense(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 TOTALS_DELTA = T.StructType([T.StructField("organization_id", T.StringType()),
                              T.StructField("d_lots", T.LongType()), T.StructField("d_units", T.LongType())])
-VERSION_OUT = T.StructType([T.StructField("id", T.StringType()), T.StructField("organization_id", T.StringType()),
-                            T.StructField("counted", T.BooleanType()), T.StructField("units", T.LongType())])
+LOT_VERSION_STATE = T.StructType([T.StructField("organization_id", T.StringType()),
+                                  T.StructField("counted", T.BooleanType()), T.StructField("units", T.LongType())])
+
+
+def _retract_and_add(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Signed per-tenant deltas for one lot: retract its stored version, add the newest one."""
+    newest = pd.concat(list(chunks), ignore_index=True).iloc[-1]
+    rows = []
+    if state.exists:
+        org, counted, units = state.get
+        if counted:
+            rows.append((org, -1, -int(units)))
+    if newest["counted"]:
+        rows.append((newest["organization_id"], 1, int(newest["units"])))
+    state.update((newest["organization_id"], bool(newest["counted"]), int(newest["units"])))
+    yield pd.DataFrame(rows, columns=TOTALS_DELTA.fieldNames())
 
 
 def run_stream_stock_totals(spark: SparkSession, tables_dir: str, out_root: str, checkpoint: str,
                             max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Per-tenant lot and unit totals kept current as lot versions stream in.
 
-    Each batch retracts the previous version of every re-sent lot and adds
-    the new one, writing signed per-tenant deltas; totals are their sums.
+    Keyed state holds each lot's last counted contribution; a re-sent lot
+    retracts it and adds the new one. Batches write signed per-tenant deltas,
+    and the totals are their sums.
     """
-    lots = read_stream(spark, tables_dir, "stock_lot", max_files)
-    versions_root = os.path.join(out_root, "versions")
-    deltas_root = os.path.join(out_root, "deltas")
+    lots = (read_stream(spark, tables_dir, "stock_lot", max_files)
+            .select("id", "organization_id", F.coalesce(live_active_lot(), F.lit(False)).alias("counted"),
+                    F.coalesce(F.col("quantity_on_hand"), F.lit(0).cast("long")).alias("units")))
+    deltas = lots.groupBy("id").applyInPandasWithState(
+        _retract_and_add, TOTALS_DELTA, LOT_VERSION_STATE, "append", GroupStateTimeout.NoTimeout)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        new = (batch.dropDuplicates(["id"])
-               .select("id", "organization_id", live_active_lot().alias("counted"),
-                       F.coalesce(F.col("quantity_on_hand"), F.lit(0).cast("long")).alias("units")))
-        stored = read_epochs(spark, versions_root, VERSION_OUT, before_epoch=epoch_id)
-        prev = latest_per_key(stored.join(new.select("id"), "id", "left_semi"), "id").drop("epoch")
-
-        def contrib(df: DataFrame, sign: int) -> DataFrame:
-            return df.where(F.col("counted")).select(
-                "organization_id", F.lit(sign).cast("long").alias("d_lots"),
-                (F.col("units") * sign).alias("d_units"))
-
-        write_epoch(contrib(new, 1).unionByName(contrib(prev, -1)), deltas_root, epoch_id)
-        write_epoch(new, versions_root, epoch_id)
+        write_epoch(batch, os.path.join(out_root, "deltas"), epoch_id)
 
-    return _start(lots, checkpoint, available_now, handle)
+    return _start(deltas, checkpoint, available_now, handle)
 
 
 def stream_stock_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

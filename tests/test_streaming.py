@@ -22,16 +22,18 @@ def _split_feed(spark, src_dir, dst_dir, table, order_col, parts):
         if name.endswith(".parquet") and name != f"{table}.parquet":
             shutil.copy(os.path.join(src_dir, name), os.path.join(dst_dir, name))
     df = read_table(spark, src_dir, table)
-    bounds = df.approxQuantile(order_col, [i / parts for i in range(1, parts)], 0.0)
+    order = F.unix_micros(order_col) if dict(df.dtypes)[order_col] == "timestamp" else F.col(order_col)
+    df = df.withColumn("_order", order)
+    bounds = df.approxQuantile("_order", [i / parts for i in range(1, parts)], 0.0)
     staged = os.path.join(dst_dir, "_staged")
     edges = [None, *bounds, None]
     for i in range(parts):
         cond = F.lit(True)
         if edges[i] is not None:
-            cond = cond & (F.col(order_col) > edges[i])
+            cond = cond & (F.col("_order") > edges[i])
         if edges[i + 1] is not None:
-            cond = cond & (F.col(order_col) <= edges[i + 1])
-        df.where(cond).coalesce(1).write.parquet(os.path.join(staged, f"part{i}"))
+            cond = cond & (F.col("_order") <= edges[i + 1])
+        df.where(cond).drop("_order").coalesce(1).write.parquet(os.path.join(staged, f"part{i}"))
     return [os.path.join(staged, f"part{i}") for i in range(parts)]
 
 
@@ -87,3 +89,45 @@ def test_stream_hourly_dispense_counts_every_row(spark, sf0001):
             .agg(F.count(F.lit(1)).alias("movements"), F.sum(-F.col("quantity_delta")).alias("units")))
     cols = ["location_id", "window_start", "movements", "units"]
     assert spark_rows(jobs.stream_hourly_dispense(spark, sf0001), cols) == spark_rows(want, cols)
+
+
+def test_stream_alert_dedup_across_restart_and_replay(spark, sf0001, scratch):
+    tables = os.path.join(scratch, "tables")
+    parts = _split_feed(spark, sf0001, tables, "alert_event", "fired_at", 3)
+    feed = os.path.join(tables, "alert_event.parquet")
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    _publish(parts[0], feed, 0)
+    jobs.run_stream_alert_dedup(spark, tables, out, ck, max_files=1).awaitTermination()
+    for i in (1, 2):
+        _publish(parts[i], feed, i)
+    _publish(parts[0], feed, 9)  # the first file delivered again
+    jobs.run_stream_alert_dedup(spark, tables, out, ck, max_files=1).awaitTermination()
+    stored = read_epochs(spark, out, jobs.ALERT_OUT).select("event_id")
+    kept = quality.dedupe_alerts(spark, sf0001).where("verdict = 'kept'").select("event_id")
+    assert spark_rows(stored, ["event_id"]) == spark_rows(kept, ["event_id"])
+
+
+def test_stream_totals_retract_resent_lots(spark, sf0001, scratch):
+    tables = os.path.join(scratch, "tables")
+    parts = _split_feed(spark, sf0001, tables, "stock_lot", "received_at", 2)
+    feed = os.path.join(tables, "stock_lot.parquet")
+    _publish(parts[0], feed, 0)
+    _publish(parts[1], feed, 1)
+    resent = os.path.join(scratch, "resent")
+    (read_table(spark, sf0001, "stock_lot").where(F.col("status") == "active").limit(5)
+     .withColumn("status", F.lit("depleted")).coalesce(1).write.parquet(resent))
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    jobs.run_stream_stock_totals(spark, tables, out, ck, max_files=1).awaitTermination()
+    _publish(resent, feed, 2)
+    jobs.run_stream_stock_totals(spark, tables, out, ck, max_files=1).awaitTermination()
+    got = (read_epochs(spark, os.path.join(out, "deltas"), jobs.TOTALS_DELTA).groupBy("organization_id")
+           .agg(F.sum("d_lots").alias("active_lots"), F.sum("d_units").alias("units_on_hand"))
+           .where("active_lots > 0"))
+    changed = read_table(spark, tables, "stock_lot")
+    from pyspark.sql import Window
+    newest = (changed.withColumn("_f", F.input_file_name())
+              .withColumn("_r", F.row_number().over(Window.partitionBy("id").orderBy(F.col("_f").desc())))
+              .where("_r = 1").drop("_f", "_r"))
+    from shelfwatch.plans.stock_reports import stock_totals_of
+    cols = ["organization_id", "active_lots", "units_on_hand"]
+    assert spark_rows(got, cols) == spark_rows(stock_totals_of(newest), cols)
