@@ -1,8 +1,8 @@
 """Structured Streaming versions of the ledger, expiry, alert and intake jobs.
 
-Every job reads a table as a file stream, keeps its progress in a checkpoint
-folder, and writes through ``foreachBatch`` into per-batch folders (replaced,
-never duplicated, when a batch is retried). Each ``run_*`` function starts the
+Every job reads a table as a file stream, keeps its progress and keyed state
+in a checkpoint folder, and writes through ``foreachBatch`` into per-batch
+folders (replaced, never duplicated, when a batch is retried). Each ``run_*`` function starts the
 query and returns it; the matching report function runs it to completion over
 everything available and reads the result back, which equals the batch job's
 answer for any split of the input into micro-batches.
@@ -25,9 +25,10 @@ from shelfwatch.operators.ledger import (
     ACCEPTED, BELOW_RESERVED, INSUFFICIENT, UNKNOWN_LOT, ZERO_DELTA,
 )
 from shelfwatch.operators.lots import with_effective_expiry
-from shelfwatch.plans.ingest import lots_from_receipts, receipt_movements, receipt_verdicts
+from shelfwatch.functions.ids import derived_id
+from shelfwatch.plans.ingest import IDENTITY_KEY, lots_from_receipts, receipt_movements, receipt_prechecks
 from shelfwatch.session import fresh_dir
-from shelfwatch.sources.tables import SCHEMAS, Tables
+from shelfwatch.sources.tables import Tables
 from shelfwatch.streaming.sources import read_epochs, read_stream, write_epoch
 
 LATE_TOLERANCE = "61 days"
@@ -230,28 +231,84 @@ RECEIPT_OUT = T.StructType([
 ])
 
 
+RECEIPT_STATE = T.StructType([T.StructField("winner", T.StringType()),
+                              T.StructField("decided", T.ArrayType(T.StringType()))])
+_RECEIPT_PASS = [  # receipt fields carried through the keyed decision for the writers
+    ("organization_id", T.StringType()), ("product_id", T.StringType()), ("supplier_id", T.StringType()),
+    ("batch_number", T.StringType()), ("manufactured_date", T.DateType()), ("quantity", T.LongType()),
+    ("unit_cost_minor", T.LongType()), ("currency", T.StringType()), ("notes", T.StringType()),
+    ("received_at", T.TimestampType()), ("submitted_by", T.StringType()),
+    ("resolved_location_id", T.StringType()), ("expiry_date", T.DateType()), ("expiry_precision", T.StringType()),
+]
+_DECIDED_SCHEMA = T.StructType([T.StructField("id", T.StringType()), T.StructField("verdict", T.StringType())]
+                               + [T.StructField(n, t) for n, t in _RECEIPT_PASS])
+
+
+def _decide_receipts(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Verdicts for one key: a lot identity (first accepted request wins) or one request id.
+
+    State keeps the identity's winner and every request id already decided,
+    so resubmits are skipped and later micro-batches still see the winner.
+    """
+    pdf = pd.concat(list(chunks), ignore_index=True).sort_values(["received_at", "id"], kind="mergesort")
+    winner, decided = state.get if state.exists else (None, [])
+    decided = set(decided or [])
+    out = []
+    for r in pdf.itertuples(index=False):
+        if r.id in decided:
+            continue
+        decided.add(r.id)
+        if isinstance(r.pre_code, str):
+            verdict = r.pre_code
+        elif isinstance(r.batch_number, str) and (r.held or winner is not None):
+            verdict = "conflict"
+        else:
+            verdict = "accepted"
+            if isinstance(r.batch_number, str):
+                winner = r.id
+        out.append((r.id, verdict) + tuple(getattr(r, n) for n, _ in _RECEIPT_PASS))
+    state.update((winner, sorted(decided)))
+    yield pd.DataFrame(out, columns=_DECIDED_SCHEMA.fieldNames())
+
+
 def run_stream_receipt_intake(spark: SparkSession, tables_dir: str, out_root: str, checkpoint: str,
                               max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Validate receipts as they arrive; lots created by earlier batches count for conflicts."""
+    """Validate receipts as they arrive; lots created by earlier micro-batches count for conflicts.
+
+    The checks that need no other request are stream-static joins. Requests
+    that pass them and carry a lot identity are keyed by that identity, all
+    others by their id; keyed state then decides first-arrival conflicts and
+    skips resubmitted ids without re-reading earlier output.
+    """
     t = Tables(spark, tables_dir)
     receipts = read_stream(spark, tables_dir, "stock_receipt", max_files)
+    pre = receipt_prechecks(receipts, t.stock_lot, t.outlet, t.product)
+    identity = F.concat_ws("\u0000", F.lit("lot"), *[F.col(c).cast("string") for c in IDENTITY_KEY])
+    key = F.when(F.col("_pre").isNull() & F.col("batch_number").isNotNull(), identity) \
+        .otherwise(F.concat(F.lit("request\u0000"), F.col("id")))
+    keyed = pre.withColumn("_key", key).select(
+        "_key", "id", F.col("_pre").alias("pre_code"), F.col("_held").alias("held"),
+        *[n for n, _ in _RECEIPT_PASS])
+    decided = keyed.groupBy("_key").applyInPandasWithState(
+        _decide_receipts, _DECIDED_SCHEMA, RECEIPT_STATE, "append", GroupStateTimeout.NoTimeout)
     verdict_root = os.path.join(out_root, "verdicts")
     lot_root = os.path.join(out_root, "lots")
     move_root = os.path.join(out_root, "movements")
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        decided = read_epochs(spark, verdict_root, RECEIPT_OUT, before_epoch=epoch_id)
-        new = batch.join(decided.select(F.col("request_id").alias("id")), "id", "left_anti")
-        created = read_epochs(spark, lot_root, SCHEMAS["stock_lot"], before_epoch=epoch_id).drop("epoch")
-        v = receipt_verdicts(new, t.stock_lot.unionByName(created), t.outlet, t.product).persist()
-        accepted = v.where(F.col("verdict") == "accepted")
-        write_epoch(v.select(F.col("id").alias("request_id"), "verdict", "location_id", "expiry_date",
-                             "expiry_precision", "new_lot_id"), verdict_root, epoch_id)
+        ok = F.col("verdict") == "accepted"
+        rows = (batch.withColumn("location_id", F.when(ok, F.col("resolved_location_id")))
+                .withColumn("expiry_date", F.when(ok, F.col("expiry_date")))
+                .withColumn("expiry_precision", F.when(ok, F.col("expiry_precision")))
+                .withColumn("new_lot_id", F.when(ok, derived_id(F.lit("lot"), F.col("id"))))).persist()
+        accepted = rows.where(ok)
+        write_epoch(rows.select(F.col("id").alias("request_id"), "verdict", "location_id", "expiry_date",
+                                "expiry_precision", "new_lot_id"), verdict_root, epoch_id)
         write_epoch(lots_from_receipts(accepted), lot_root, epoch_id)
         write_epoch(receipt_movements(accepted), move_root, epoch_id)
-        v.unpersist()
+        rows.unpersist()
 
-    return _start(receipts, checkpoint, available_now, handle)
+    return _start(decided, checkpoint, available_now, handle)
 
 
 def stream_receipt_intake(spark: SparkSession, tables_dir: str) -> DataFrame:

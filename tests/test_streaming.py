@@ -131,3 +131,21 @@ def test_stream_totals_retract_resent_lots(spark, sf0001, scratch):
     from shelfwatch.plans.stock_reports import stock_totals_of
     cols = ["organization_id", "active_lots", "units_on_hand"]
     assert spark_rows(got, cols) == spark_rows(stock_totals_of(newest), cols)
+
+
+def test_stream_receipts_across_restart_and_resubmits(spark, sf0001, scratch):
+    tables = os.path.join(scratch, "tables")
+    parts = _split_feed(spark, sf0001, tables, "stock_receipt", "received_at", 3)
+    feed = os.path.join(tables, "stock_receipt.parquet")
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    _publish(parts[0], feed, 0)
+    jobs.run_stream_receipt_intake(spark, tables, out, ck, max_files=1).awaitTermination()
+    for i in (1, 2):
+        _publish(parts[i], feed, i)
+    _publish(parts[1], feed, 9)  # every request of the second file submitted again
+    jobs.run_stream_receipt_intake(spark, tables, out, ck, max_files=1).awaitTermination()
+    cols = ["request_id", "verdict", "location_id", "expiry_date", "expiry_precision", "new_lot_id"]
+    got = read_epochs(spark, os.path.join(out, "verdicts"), jobs.RECEIPT_OUT).select(*cols)
+    assert spark_rows(got, cols) == spark_rows(ingest.receive_stock(spark, sf0001), cols)
+    lots = spark.read.option("recursiveFileLookup", "true").parquet(os.path.join(out, "lots"))
+    assert lots.count() == lots.select("id").distinct().count() == got.where("verdict = 'accepted'").count()
