@@ -3,8 +3,8 @@
 Files are read as text, so large files split across tasks like any other
 input. Exact line numbers come from the file blocks Spark reads: rows are
 counted per (file, block), block offsets are a running sum over each file's
-blocks (a tiny table), and a row's number is its block offset plus its place
-in the block. No file is gathered into one task.
+blocks (one row per input split), and a row's number is its block offset plus
+its place in the block. No file is gathered into one task.
 
 Each data line is parsed with the file's header into raw text per column,
 mapped onto receipt fields, normalised (expiry label, integers, currency,
@@ -36,7 +36,7 @@ def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     blocks = raw.groupBy("file", "block").agg(F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_first"))
     per_file = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(per_file), F.lit(0).cast("long")))
-    return (raw.join(F.broadcast(blocks.select("file", "block", "_first", "_offset")), ["file", "block"])
+    return (raw.join(blocks.select("file", "block", "_first", "_offset"), ["file", "block"])
             .select("file", "modified_at", "value",
                     (F.col("_offset") + F.col("_rid") - F.col("_first") + 1).alias("line_number")))
 
