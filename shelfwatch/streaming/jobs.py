@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,46 +62,61 @@ LEDGER_STATE = T.StructType([
 ])
 
 
+def _one_frame(chunks: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    frames = list(chunks)
+    return frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+
+
+_LEDGER_IN = ["id", "batch_id", "seq", "organization_id", "location_id", "product_id", "quantity_delta", "reason",
+              "occurred_at", "recorded_at"]
+
+
 def _ledger_fold(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Guarded fold of one lot's rows in this micro-batch, continuing from the stored state.
 
     State is (balance, last applied (seq, id)); a row at or before that key is
     a redelivered copy and is skipped, so replays add nothing.
     """
-    pdf = pd.concat(list(chunks), ignore_index=True).sort_values(["seq", "id"], kind="mergesort")
+    pdf = _one_frame(chunks)
+    seqs, ids, deltas = pdf["seq"].tolist(), pdf["id"].tolist(), pdf["quantity_delta"].tolist()
+    order = sorted(range(len(seqs)), key=lambda i: (seqs[i], ids[i]))
+    known = pdf["lot_ref"].iat[0] is not None and pdf["lot_ref"].iat[0] == pdf["lot_ref"].iat[0]
+    floor = int(pdf["lot_floor"].iat[0]) if known else 0
+    stored = pdf["lot_stored_status"].iat[0] if known else None
+    fixed = stored if stored in ("quarantined", "disposed") else None
     if state.exists:
         balance, last_seq, last_id = state.get
     else:
         balance, last_seq, last_id = 0, None, None
-    out = []
-    for r in pdf.itertuples(index=False):
-        if last_seq is not None and (r.seq, r.id) <= (last_seq, last_id):
+    keep, verdicts, afters, statuses = [], [], [], []
+    for i in order:
+        if last_seq is not None and (seqs[i], ids[i]) <= (last_seq, last_id):
             continue
-        last_seq, last_id = int(r.seq), r.id
-        known = not pd.isna(r.lot_ref)
-        after = None
-        if r.quantity_delta == 0:
+        last_seq, last_id = seqs[i], ids[i]
+        d, after = deltas[i], None
+        if d == 0:
             verdict = ZERO_DELTA
         elif not known:
             verdict = UNKNOWN_LOT
         else:
-            nb = balance + int(r.quantity_delta)
+            nb = balance + d
             if nb < 0:
                 verdict = INSUFFICIENT
-            elif nb < int(r.lot_floor):
+            elif nb < floor:
                 verdict = BELOW_RESERVED
             else:
                 verdict, balance, after = ACCEPTED, nb, nb
-        if not known:
-            status = None
-        elif r.lot_stored_status in ("quarantined", "disposed"):
-            status = r.lot_stored_status
-        else:
-            status = "depleted" if balance == 0 else "active"
-        out.append((r.id, r.batch_id, int(r.seq), verdict, after, status, r.organization_id, r.location_id,
-                    r.product_id, int(r.quantity_delta), r.reason, r.occurred_at, r.recorded_at))
-    state.update((balance, last_seq, last_id))
-    yield pd.DataFrame(out, columns=LEDGER_OUT.fieldNames())
+        keep.append(i)
+        verdicts.append(verdict)
+        afters.append(after)
+        statuses.append(None if not known else fixed or ("depleted" if balance == 0 else "active"))
+    state.update((int(balance), int(last_seq) if last_seq is not None else None, last_id))
+    out = pdf[_LEDGER_IN].take(keep)
+    out.columns = ["movement_id"] + _LEDGER_IN[1:]
+    out["verdict"] = verdicts
+    out["balance_after"] = pd.array(afters, dtype="Int64")
+    out["status_after"] = statuses
+    yield out
 
 
 def run_stream_ledger(spark: SparkSession, tables_dir: str, out_root: str, checkpoint: str,
