@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 DEFAULT_AS_OF = dt.date(2026, 7, 1)
 MICROS_PER_DAY = 86_400_000_000
-MICROS_PER_HOUR = 3_600_000_000
 
 
 def as_date(value: dt.date | str) -> dt.date:
@@ -46,15 +45,3 @@ def utc_date(ts: Column | str) -> Column:
 def utc_month(ts: Column | str) -> Column:
     """'YYYY-MM' of the UTC calendar month holding an instant."""
     return F.date_format(utc_date(ts), "yyyy-MM")
-
-
-def utc_hour_start(ts: Column | str) -> Column:
-    """Start of the UTC hour holding an instant."""
-    ts = F.col(ts) if isinstance(ts, str) else ts
-    micros = F.unix_micros(ts)
-    return F.timestamp_micros(micros - F.pmod(micros, F.lit(MICROS_PER_HOUR)))
-
-
-def day_end_instant(day: Column) -> Column:
-    """The first instant after a UTC day (midnight of the next day)."""
-    return F.timestamp_micros((F.unix_date(day).cast("long") + 1) * F.lit(MICROS_PER_DAY))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.expiry import effective_expiry
-from shelfwatch.functions.predicates import live_active_lot
 
 
 def shelf_life_by_product(product: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -37,7 +36,3 @@ def with_effective_expiry(lots: DataFrame, product: DataFrame, catalog: DataFram
                         effective_expiry(F.col("expiry_date"), F.col("opened_at"), days))
             .withColumn("_catalog_usable_id", F.when(F.col("_c_id").isNotNull() & usable, F.col("_c_id")))
             .drop("_p_id", "_p_catalog_id", "_c_org", "_c_shelf", "_c_id"))
-
-
-def live_active_lots(lots: DataFrame) -> DataFrame:
-    return lots.where(live_active_lot())

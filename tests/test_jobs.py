@@ -68,3 +68,16 @@ def test_onboarding_and_ladder_outputs(spark, sf0001, scratch):
     assert rules.select("id").distinct().count() == rules.count()
     hits = spark.read.parquet(alerts.write_recall_hits(spark, sf0001, os.path.join(scratch, "recall")))
     assert hits.count() == alerts.recall_sweep(spark, sf0001).count()
+
+
+def test_tenant_or_global_scope_and_upsert_table(spark, sf0001, scratch):
+    from shelfwatch.functions.predicates import tenant_or_global_scope
+    from shelfwatch.sources.tables import read_table
+
+    catalog = read_table(spark, sf0001, "drug_catalog")
+    org = catalog.where("organization_id IS NOT NULL").select("organization_id").first()
+    scoped = tenant_or_global_scope(catalog, org[0] if org else "none")
+    assert scoped.where("organization_id IS NOT NULL AND organization_id <> '%s'" % (org[0] if org else "none")).count() == 0
+    assert scoped.count() >= catalog.where("organization_id IS NULL").count()
+    path = ingest.write_upserted_products(spark, sf0001, os.path.join(scratch, "upserted"))
+    assert spark.read.parquet(path).count() == ingest.upsert_products_by_sku(spark, sf0001).count()
