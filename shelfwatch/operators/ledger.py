@@ -6,17 +6,15 @@ below zero or below the lot's reserved quantity; a refusal leaves the balance
 unchanged and later movements still apply. That is a fold, not a prefix sum:
 +100, -30, -500, -70 ends at 0 because -500 is refused and -70 then fits.
 
-Plan: one hash repartition of the feed by lot, which every later step reuses.
-
-1. Copies of a movement share its lot and (seq, id), so they sit next to each
-   other after the sort and are dropped with a ``lag`` window, without a
-   separate shuffle by id.
-2. A running sum of the deltas (a JVM window) is exact for every row up to a
-   lot's first refusal, and settles every lot that never dips below its floor.
-3. One ``mapInArrow`` pass over the sorted partitions copies those verdicts
-   through as whole Arrow columns and runs the sequential fold only over the
-   rows from a lot's first refusal onward, carrying the balance across batches
-   so a busy lot streams through a task without being held in memory.
+Plan: one hash repartition of the feed by lot, an external sort by
+``(lot, seq, id)`` within partitions, and one ``mapInArrow`` pass. Per Arrow
+batch, numpy settles every lot up to its first refusal with a segmented
+cumulative sum (exact until then); only the rows from a lot's first refusal
+onward go through a Python loop. The current lot, its balance and whether it
+has already refused are carried from batch to batch, so a lot of any size
+streams through its task in constant memory; nothing buffers a whole lot.
+Copies of a movement share its lot and (seq, id), so they arrive next to each
+other and are dropped in the same pass.
 """
 
 from __future__ import annotations
@@ -25,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,43 +35,88 @@ ZERO_DELTA = "zero_delta"
 UNKNOWN_LOT = "unknown_lot"
 INSUFFICIENT = "insufficient_stock"
 BELOW_RESERVED = "below_reserved"
+VERDICTS = np.array([ACCEPTED, ZERO_DELTA, UNKNOWN_LOT, INSUFFICIENT, BELOW_RESERVED], dtype=object)
 
-_HELPERS = ("_lot_id", "_floor", "_opening", "_applies", "_prefix", "_first_bad", "_tail",
-            "_verdict", "_balance")
+_HELPERS = ("_lot_id", "_floor", "_opening")
 
 
 def _fold_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Copy precomputed verdicts and fold the rows after each lot's first refusal.
-
-    Rows arrive sorted by (lot, seq, id). The first tail row of a lot is its
-    first refused candidate; the balance before it is ``_prefix - delta``.
-    """
-    lot, balance = None, 0
+    """The guarded fold over rows sorted by (lot, seq, id), one Arrow batch at a time."""
+    cur_lot, cur_key, cur_balance, cur_refused = None, None, 0, False
     for rb in batches:
-        verdicts = rb.column("_verdict").to_pylist()
-        after = rb.column("_balance").to_pylist()
-        tail = np.flatnonzero(rb.column("_tail").to_numpy(zero_copy_only=False))
-        if tail.size:
-            lots = rb.column("batch_id").to_pylist()
-            deltas = rb.column("quantity_delta").to_pylist()
-            floors = rb.column("_floor").to_pylist()
-            prefixes = rb.column("_prefix").to_pylist()
-            for i in tail:
-                d = deltas[i]
-                if lots[i] != lot:
-                    lot, balance = lots[i], prefixes[i] - d
-                nb = balance + d
-                if nb < 0:
-                    verdicts[i], after[i] = INSUFFICIENT, None
-                elif nb < floors[i]:
-                    verdicts[i], after[i] = BELOW_RESERVED, None
-                else:
-                    balance = nb
-                    verdicts[i], after[i] = ACCEPTED, nb
-        keep = [n for n in rb.schema.names if n not in _HELPERS]
-        yield pa.RecordBatch.from_arrays(
-            [rb.column(n) for n in keep] + [pa.array(verdicts, pa.string()), pa.array(after, pa.int64())],
-            names=keep + ["verdict", "balance_after"])
+        n = rb.num_rows
+        if n == 0:
+            continue
+        lots = rb.column("batch_id")
+        ids = rb.column("id")
+        seq = rb.column("seq").to_numpy(zero_copy_only=False)
+        delta = rb.column("quantity_delta").to_numpy(zero_copy_only=False).astype(np.int64)
+        known = rb.column("_lot_id").is_valid().to_numpy(zero_copy_only=False)
+        floor = pc.fill_null(rb.column("_floor"), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        opening = pc.fill_null(rb.column("_opening"), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+
+        same_lot = np.empty(n, dtype=bool)
+        same_lot[0] = lots[0].as_py() == cur_lot
+        copy = np.zeros(n, dtype=bool)
+        copy[0] = cur_key is not None and (lots[0].as_py(), int(seq[0]), ids[0].as_py()) == cur_key
+        if n > 1:
+            same_lot[1:] = pc.equal(lots.slice(1), lots.slice(0, n - 1)).to_numpy(zero_copy_only=False)
+            copy[1:] = (same_lot[1:] & (seq[1:] == seq[:-1])
+                        & pc.equal(ids.slice(1), ids.slice(0, n - 1)).to_numpy(zero_copy_only=False))
+        starts = np.flatnonzero(~same_lot | (np.arange(n) == 0))
+        run = np.cumsum(~same_lot | (np.arange(n) == 0)) - 1
+        continues = bool(same_lot[0])
+
+        applies = known & (delta != 0) & ~copy
+        eff = np.where(applies, delta, 0)
+        cs = np.cumsum(eff)
+        start_balance = opening[starts].copy()
+        if continues:
+            start_balance[0] = cur_balance
+        running = start_balance[run] + cs - (cs[starts] - eff[starts])[run]
+        bad = applies & (running < np.maximum(floor, 0))
+        first_bad = np.full(len(starts), n)
+        bad_idx = np.flatnonzero(bad)
+        np.minimum.at(first_bad, run[bad_idx], bad_idx)
+        if continues and cur_refused:
+            first_bad[0] = 0
+        tail = applies & (np.arange(n) >= first_bad[run])
+
+        code = np.where(delta == 0, 1, np.where(~known, 2, 0))
+        after = running.copy()
+        has_after = applies & ~tail
+        balance = None
+        prev_run = -1
+        for i in np.flatnonzero(tail):
+            r = run[i]
+            if r != prev_run:
+                prev_run = r
+                balance = int(cur_balance) if (r == 0 and continues and cur_refused) else int(running[i] - delta[i])
+            nb = balance + int(delta[i])
+            if nb < 0:
+                code[i] = 3
+            elif nb < floor[i]:
+                code[i] = 4
+            else:
+                balance = nb
+                after[i] = nb
+                has_after[i] = True
+
+        last_run = len(starts) - 1
+        cur_lot = lots[n - 1].as_py()
+        cur_key = (cur_lot, int(seq[n - 1]), ids[n - 1].as_py())
+        if prev_run == last_run:
+            cur_refused, cur_balance = True, balance
+        elif not (last_run == 0 and continues and cur_refused):
+            cur_refused, cur_balance = False, int(running[n - 1])
+
+        keep = pa.array(~copy)
+        kept = rb.filter(keep)
+        cols = [n_ for n_ in kept.schema.names if n_ not in _HELPERS]
+        verdict = pa.array(VERDICTS[code[~copy]], pa.string())
+        bal = pa.array(after[~copy], pa.int64(), mask=~has_after[~copy])
+        yield pa.RecordBatch.from_arrays([kept.column(c) for c in cols] + [verdict, bal],
+                                         names=cols + ["verdict", "balance_after"])
 
 
 def movement_verdicts_of(movements: DataFrame, lots: DataFrame,
@@ -96,27 +140,8 @@ def movement_verdicts_of(movements: DataFrame, lots: DataFrame,
     if opening is not None:
         o = opening.select(F.col("batch_id").alias("_o_lot"), F.col("balance").alias("_opening"))
         j = j.join(o, j["batch_id"] == o["_o_lot"], "left").drop("_o_lot")
-        j = j.withColumn("_opening", F.coalesce(F.col("_opening"), F.lit(0).cast("long")))
     else:
         j = j.withColumn("_opening", F.lit(0).cast("long"))
-
-    ordered = Window.partitionBy("batch_id").orderBy("seq", "id")
-    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    j = (j.withColumn("_copy", F.coalesce(F.lag("id").over(ordered) == F.col("id"), F.lit(False)))
-         .where(~F.col("_copy")).drop("_copy"))
-    applies = (F.col("quantity_delta") != 0) & F.col("_lot_id").isNotNull()
-    j = (j.withColumn("_applies", applies)
-         .withColumn("_prefix", F.col("_opening") + F.sum(
-             F.when(F.col("_applies"), F.col("quantity_delta")).otherwise(F.lit(0).cast("long"))
-         ).over(running)))
-    bad = F.col("_applies") & (F.col("_prefix") < F.greatest(F.col("_floor"), F.lit(0).cast("long")))
-    j = j.withColumn("_first_bad", F.min(F.when(bad, F.struct("seq", "id"))).over(whole))
-    tail = F.col("_applies") & F.col("_first_bad").isNotNull() & (F.struct("seq", "id") >= F.col("_first_bad"))
-    j = (j.withColumn("_tail", F.coalesce(tail, F.lit(False)))
-         .withColumn("_verdict", F.when(F.col("quantity_delta") == 0, F.lit(ZERO_DELTA))
-                     .when(F.col("_lot_id").isNull(), F.lit(UNKNOWN_LOT)).otherwise(F.lit(ACCEPTED)))
-         .withColumn("_balance", F.when(F.col("_applies"), F.col("_prefix"))))
     out_fields = [f for f in j.schema.fields if f.name not in _HELPERS]
     out_schema = T.StructType(out_fields + [T.StructField("verdict", T.StringType()),
                                             T.StructField("balance_after", T.LongType())])
