@@ -1,7 +1,7 @@
 """Declared schemas and readers for the stock tables.
 
 Every table is read with an explicit schema, never inferred, so a file that
-drifts from the contract fails loudly instead of silently changing types.
+drifts from its declared types fails loudly instead of silently changing them.
 Readers return lazy DataFrames: Catalyst prunes the columns each job selects
 and pushes its filters into the Parquet scan.
 """
