@@ -89,5 +89,5 @@ def find_contaminated(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a benchmark passage; all columns stay as they are."""
-    found = contaminated(docs, benchmark).select(F.col("doc_id").alias("found_id")).distinct()
+    found = stored(contaminated(docs, benchmark).select(F.col("doc_id").alias("found_id")).distinct(), "contaminated")
     return docs.join(found, docs["doc_id"].eqNullSafe(found["found_id"]), "left_anti")

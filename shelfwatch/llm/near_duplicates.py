@@ -158,6 +158,7 @@ def group_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of every near-duplicate group; all columns stay as they are."""
-    dropped = near_duplicate_groups(docs, words, percent).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    """``docs`` with one document of every near-duplicate group; columns stay as they are, and rows without doc_id stay."""
+    groups = near_duplicate_groups(docs, words, percent)
+    dropped = stored(groups.where("not kept").select(F.col("doc_id").alias("dropped_id")).distinct(), "dropped")
+    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
