@@ -32,6 +32,8 @@ BANDS = 24
 BAND_ROWS = 4
 BLOCK_MEMBERS = 256
 NEAR_MARGIN = 0.15
+#: One true link joins two components; a member has this many tries in each of its buckets.
+NEAREST = 3
 
 
 def _hashed(docs: DataFrame, words: int) -> DataFrame:
@@ -107,10 +109,8 @@ def _nearest_apart(members: DataFrame, percent: int) -> DataFrame:
                 for i in range(len(ids)):
                     agree = (ranks == ranks[i]).mean(axis=1)
                     near = np.flatnonzero((agree >= least_agreement) & (parts != parts[i]))
-                    best: dict[int, int] = {}
-                    for j in near[np.argsort(agree[near], kind="stable")]:
-                        best[parts[j]] = j
-                    found.update((min(ids[i], ids[j]), max(ids[i], ids[j])) for j in best.values())
+                    nearest_few = near[np.argsort(-agree[near], kind="stable")][:NEAREST]
+                    found.update((min(ids[i], ids[j]), max(ids[i], ids[j])) for j in nearest_few)
             yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in found], batch.schema.field("ids").type.value_type)
                                               for k in (0, 1)], ["a", "b"])
 
