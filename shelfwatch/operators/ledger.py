@@ -120,15 +120,19 @@ def _fold_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def movement_verdicts_of(movements: DataFrame, lots: DataFrame,
-                         opening: DataFrame | None = None) -> DataFrame:
+                         opening: DataFrame | None = None, columns: tuple[str, ...] | None = None) -> DataFrame:
     """Every distinct movement with ``verdict`` and ``balance_after`` (NULL when refused).
 
     ``lots`` supplies the lot ids and their reserved floor; the lot's outlet,
     product, currency and cost ride along as ``lot_*`` columns so reports that
     place a movement at its lot need no second join. ``opening`` may give
     a starting balance per ``batch_id`` (default 0), for applying a new feed on
-    top of a stored ledger.
+    top of a stored ledger. ``columns`` names the movement columns wanted beside
+    the id, lot, order and delta (default: all); only these are read, shuffled
+    and handed to the fold, which Spark cannot prune by itself.
     """
+    if columns is not None:
+        movements = movements.select("id", "batch_id", "seq", "quantity_delta", *columns)
     m = movements.repartition("batch_id")
     lot_keys = lots.select(F.col("id").alias("_lot_id"),
                            F.coalesce(F.col("quantity_reserved"), F.lit(0).cast("long")).alias("_floor"),

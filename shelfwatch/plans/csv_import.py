@@ -20,8 +20,6 @@ from pyspark.sql import types as T
 
 from shelfwatch.functions.expiry import parse_expiry_label
 
-MAX_COLUMNS = 64
-CSV_SCHEMA = ", ".join(f"c{i} string" for i in range(MAX_COLUMNS))
 RECEIPT_FIELDS = ("product_id", "location_id", "supplier_id", "batch_number", "expiry_label",
                   "manufactured_date", "quantity", "unit_cost_minor", "currency", "notes")
 
@@ -41,10 +39,20 @@ def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
                     (F.col("_offset") + F.col("_rid") - F.col("_first") + 1).alias("line_number")))
 
 
-def _header_index(lines: DataFrame) -> DataFrame:
+def _widest_header(lines: DataFrame) -> int:
+    """The most columns any file can have: one more than the commas of its header."""
+    commas = F.length("value") - F.length(F.replace("value", F.lit(","), F.lit("")))
+    return 1 + (lines.where(F.col("line_number") == 1).agg(F.max(commas)).first()[0] or 0)
+
+
+def _csv_schema(width: int) -> str:
+    return ", ".join(f"c{i} string" for i in range(width))
+
+
+def _header_index(lines: DataFrame, width: int) -> DataFrame:
     header = lines.where(F.col("line_number") == 1).select(
-        "file", F.from_csv("value", CSV_SCHEMA).alias("_h"))
-    names = F.array(*[F.col("_h")[f"c{i}"] for i in range(MAX_COLUMNS)])
+        "file", F.from_csv("value", _csv_schema(width)).alias("_h"))
+    names = F.array(*[F.col("_h")[f"c{i}"] for i in range(width)])
     return header.select("file", F.transform(names, lambda x: F.coalesce(F.trim(x), F.lit(""))).alias("_columns"))
 
 
@@ -61,6 +69,7 @@ def stage_csv_upload(spark: SparkSession, path: str, mapping: dict[str, str], pr
     ``tenant_of_file`` (an expression over ``file``) says otherwise.
     """
     lines = numbered_lines(spark, path)
+    width = _widest_header(lines)
     tenant = tenant_of_file if tenant_of_file is not None else F.regexp_extract("file", r"/([^/]+)/[^/]+$", 1)
     fingerprints = (lines.groupBy("file", "modified_at")
                     .agg(F.bit_xor(F.xxhash64("line_number", "value")).alias("fingerprint"),
@@ -71,9 +80,9 @@ def stage_csv_upload(spark: SparkSession, path: str, mapping: dict[str, str], pr
                     .withColumn("repeat_of", F.when(F.col("repeat_of") != F.col("file"), F.col("repeat_of")))
                     .select("file", "organization_id", "fingerprint", "repeat_of"))
     data = (lines.where((F.col("line_number") > 1) & (F.trim("value") != ""))
-            .join(_header_index(lines), "file")
-            .withColumn("_cells", F.from_csv("value", CSV_SCHEMA)))
-    cells = F.array(*[F.col("_cells")[f"c{i}"] for i in range(MAX_COLUMNS)])
+            .join(_header_index(lines, width), "file")
+            .withColumn("_cells", F.from_csv("value", _csv_schema(width))))
+    cells = F.array(*[F.col("_cells")[f"c{i}"] for i in range(width)])
 
     def cell(name: str) -> Column:
         pos = F.array_position(F.col("_columns"), F.lit(name)).cast("int")

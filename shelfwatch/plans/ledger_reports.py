@@ -31,10 +31,10 @@ def _zero():
     return F.lit(0).cast("long")
 
 
-def verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All distinct proposed movements with verdict and balance, plus the lot's columns."""
+def verdicts(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """All distinct proposed movements with verdict and balance, the lot's columns, and the movement ``columns`` named."""
     t = Tables(spark, tables_dir)
-    return movement_verdicts_of(t.stock_movement, t.stock_lot)
+    return movement_verdicts_of(t.stock_movement, t.stock_lot, columns=columns)
 
 
 def movement_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def apply_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each lot's new balance, status and counts after applying the proposed feed."""
     t = Tables(spark, tables_dir)
     lots = t.stock_lot.select("id", "status")
-    v = movement_verdicts_of(t.stock_movement, t.stock_lot)
+    v = movement_verdicts_of(t.stock_movement, t.stock_lot, columns=())
     return (lot_balances(lots, v)
             .select(F.col("id").alias("batch_id"), F.col("ledger_on_hand").alias("quantity_on_hand"),
                     F.col("ledger_status").alias("status"), "accepted_count", "rejected_count"))
@@ -57,7 +57,7 @@ def lot_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lot snapshot every report reads: ledger balance and status, effective expiry."""
     t = Tables(spark, tables_dir)
     lots = t.stock_lot
-    v = movement_verdicts_of(t.stock_movement, lots)
+    v = movement_verdicts_of(t.stock_movement, lots, columns=())
     snap = with_effective_expiry(lot_balances(lots, v), t.product, t.drug_catalog)
     return snap.select(
         F.col("id").alias("batch_id"), "organization_id", "location_id", "product_id",
@@ -76,7 +76,7 @@ def balance_as_of(spark: SparkSession, tables_dir: str,
                   at: dt.datetime | str = "2026-03-31T23:59:59.999999Z",
                   known_at: dt.datetime | str = "2026-04-30T23:59:59.999999Z") -> DataFrame:
     """Each lot's balance at an event time, as known at a record time (bitemporal)."""
-    return (accepted_movements(verdicts(spark, tables_dir))
+    return (accepted_movements(verdicts(spark, tables_dir, "occurred_at", "recorded_at"))
             .where((F.col("occurred_at") <= instant_lit(at)) & (F.col("recorded_at") <= instant_lit(known_at)))
             .groupBy("batch_id")
             .agg(F.sum("quantity_delta").alias("balance"), F.count(F.lit(1)).alias("movements")))
@@ -86,7 +86,7 @@ def reconcile_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lots whose cached on-hand quantity disagrees with the ledger's balance."""
     t = Tables(spark, tables_dir)
     lots = t.stock_lot.select("id", "status", "quantity_on_hand")
-    b = lot_balances(lots, movement_verdicts_of(t.stock_movement, t.stock_lot))
+    b = lot_balances(lots, movement_verdicts_of(t.stock_movement, t.stock_lot, columns=()))
     return (b.where(F.col("quantity_on_hand") != F.col("ledger_on_hand"))
             .select(F.col("id").alias("batch_id"), F.col("quantity_on_hand").alias("cached_on_hand"),
                     F.col("ledger_on_hand").alias("ledger_on_hand"),
@@ -119,7 +119,7 @@ def late_movement_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ledger_monthly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted stock flows per tenant, outlet (as on the movement), month and reason."""
     d = F.col("quantity_delta")
-    return (accepted_movements(verdicts(spark, tables_dir))
+    return (accepted_movements(verdicts(spark, tables_dir, "organization_id", "location_id", "occurred_at", "reason"))
             .groupBy("organization_id", "location_id", utc_month("occurred_at").alias("month"), "reason")
             .agg(F.count(F.lit(1)).alias("movements"),
                  F.coalesce(F.sum(F.when(d > 0, d)), _zero()).alias("units_in"),
@@ -135,7 +135,7 @@ def daily_stock_series(spark: SparkSession, tables_dir: str, end: dt.date = SERI
     day; each active day then expands to itself and the quiet days up to the
     next one. No calendar is joined back.
     """
-    acc = accepted_movements(verdicts(spark, tables_dir)).select(
+    acc = accepted_movements(verdicts(spark, tables_dir, "occurred_at")).select(
         F.col("lot_location_id").alias("location_id"), F.col("lot_product_id").alias("product_id"),
         utc_date("occurred_at").alias("day"), "quantity_delta")
     daily = acc.groupBy("location_id", "product_id", "day").agg(F.sum("quantity_delta").alias("_net"))
@@ -151,7 +151,7 @@ def daily_stock_series(spark: SparkSession, tables_dir: str, end: dt.date = SERI
 
 def writeoff_loss_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Units and money lost to expiry, disposal and damage per tenant, currency and month."""
-    acc = accepted_movements(verdicts(spark, tables_dir)).where(
+    acc = accepted_movements(verdicts(spark, tables_dir, "organization_id", "occurred_at", "reason")).where(
         F.col("reason").isin("expiry_writeoff", "disposal", "damage") & (F.col("quantity_delta") < 0))
     currency = F.when(F.col("lot_unit_cost_minor").isNotNull(), F.col("lot_currency"))
     lost = -F.col("quantity_delta")
@@ -167,7 +167,7 @@ def controlled_drug_register(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly register of controlled products per outlet: opening, in, out, closing."""
     t = Tables(spark, tables_dir)
     controlled = t.product.where(F.col("is_controlled")).select(F.col("id").alias("_pid"))
-    acc = accepted_movements(movement_verdicts_of(t.stock_movement, t.stock_lot))
+    acc = accepted_movements(movement_verdicts_of(t.stock_movement, t.stock_lot, columns=("occurred_at",)))
     acc = acc.join(controlled, acc["lot_product_id"] == controlled["_pid"], "left_semi")
     d = F.col("quantity_delta")
     monthly = (acc.groupBy(F.col("lot_location_id").alias("location_id"),

@@ -221,7 +221,7 @@ def reject_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     t = Tables(spark, tables_dir)
     return reject_report_of(receipt_verdicts(t.stock_receipt, t.stock_lot, t.outlet, t.product),
-                            movement_verdicts_of(t.stock_movement, t.stock_lot))
+                            movement_verdicts_of(t.stock_movement, t.stock_lot, columns=("organization_id",)))
 
 
 def write_checked_rows(spark: SparkSession, tables_dir: str, out_root: str) -> dict[str, str]:

@@ -134,11 +134,17 @@ def tenant_rows(t: Tables, organization_id: str | None) -> dict[str, DataFrame]:
     return out
 
 
-def tenant_export(spark: SparkSession, tables_dir: str, organization_id: str | None = None,
-                  use_busiest: bool = True) -> DataFrame:
-    """Row counts of one tenant's export, per table (default: the tenant with the most lots)."""
+#: Stands for "no tenant named", which a null id must never mean.
+BUSIEST = object()
+
+
+def tenant_export(spark: SparkSession, tables_dir: str, organization_id: str | None | object = BUSIEST) -> DataFrame:
+    """Row counts of one tenant's export, per table; a null or unknown id exports nothing.
+
+    Left out, ``organization_id`` is the tenant with the most lots.
+    """
     t = Tables(spark, tables_dir)
-    if organization_id is None and use_busiest:
+    if organization_id is BUSIEST:
         organization_id = busiest_tenant(t.stock_lot)
     out = None
     for name, df in tenant_rows(t, organization_id).items():

@@ -32,7 +32,6 @@ from shelfwatch.session import fresh_dir
 from shelfwatch.sources.tables import Tables
 from shelfwatch.streaming.sources import read_epochs, read_stream, write_epoch
 
-LATE_TOLERANCE = "61 days"
 
 
 def _start(df_or_writer, checkpoint: str, available_now: bool, handler) -> StreamingQuery:
@@ -345,13 +344,12 @@ def run_stream_hourly_dispense(spark: SparkSession, tables_dir: str, out_root: s
                                max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Dispensed units per outlet and UTC hour of event time, updated as rows arrive.
 
-    The watermark sits past the longest allowed lateness (60 days), so no row
-    within it is dropped while window and de-duplication state stays bounded.
+    There is no watermark, so no row is ever too late, whatever order files
+    arrive in; the price is state that keeps every seen id and every hour.
     Each batch writes the windows it changed; the newest value per window wins.
     """
     m = (read_stream(spark, tables_dir, "stock_movement", max_files)
-         .withWatermark("occurred_at", LATE_TOLERANCE)
-         .dropDuplicatesWithinWatermark(["id"])
+         .dropDuplicates(["id"])
          .where(F.col("reason").isin(*DISPENSE_REASONS) & (F.col("quantity_delta") < 0)))
     agg = (m.groupBy("location_id", F.window("occurred_at", "1 hour").alias("w"))
            .agg(F.count(F.lit(1)).alias("movements"), F.sum(-F.col("quantity_delta")).alias("units"))
