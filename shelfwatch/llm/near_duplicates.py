@@ -30,7 +30,7 @@ from shelfwatch.sources.tables import table_path
 
 BANDS = 24
 BAND_ROWS = 4
-BLOCK_MEMBERS = 256
+BLOCK_MEMBERS = 1024
 NEAR_MARGIN = 0.15
 #: One true link joins two components; a member has this many tries in each of its buckets.
 NEAREST = 3
@@ -96,19 +96,22 @@ def _nearest_apart(members: DataFrame, percent: int) -> DataFrame:
              .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
              .groupBy("bucket", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
              .agg(F.collect_list("id").alias("ids"), F.collect_list("component").alias("parts"),
-                  F.collect_list("sketch").alias("sketches")))
+                  F.collect_list("own").alias("blocks"), F.collect_list("sketch").alias("sketches")))
     id_type = dict(members.dtypes)["id"]
     least_agreement = percent / 100 - NEAR_MARGIN
 
     def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = set()
-            for ids, parts, sketches in zip(*(batch.column(n) for n in ("ids", "parts", "sketches"))):
-                ids, parts = ids.as_py(), np.unique(parts.as_py(), return_inverse=True)[1]
+            for ids, parts, blocks, sketches in zip(*(batch.column(n) for n in ("ids", "parts", "blocks", "sketches"))):
+                ids, parts, blocks = ids.as_py(), np.unique(parts.as_py(), return_inverse=True)[1], np.array(blocks.as_py())
+                two_blocks = blocks.min() != blocks.max()
                 ranks = np.frombuffer(b"".join(sketches.as_py()), np.uint8).reshape(len(ids), -1)
                 for i in range(len(ids)):
                     agree = (ranks == ranks[i]).mean(axis=1)
-                    near = np.flatnonzero((agree >= least_agreement) & (parts != parts[i]))
+                    # Members of one block meet where that block is paired with itself.
+                    apart = (parts != parts[i]) & (blocks != blocks[i]) if two_blocks else parts != parts[i]
+                    near = np.flatnonzero((agree >= least_agreement) & apart)
                     nearest_few = near[np.argsort(-agree[near], kind="stable")][:NEAREST]
                     found.update((min(ids[i], ids[j]), max(ids[i], ids[j])) for j in nearest_few)
             yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in found], batch.schema.field("ids").type.value_type)
