@@ -6,9 +6,10 @@
 2. Bands of the signature put similar classes into common buckets. Every member
    of a bucket is checked against the bucket's lowest id, on the full sets.
 3. What remains apart is compared again: in buckets that still hold several
-   components, each member is matched by signature with its nearest members of
-   the other components, block against block, and these pairs are checked on
-   the full sets too.
+   components, all members of different components are compared, block against
+   block, by signature and then on the full sets. Only pairs that join two
+   components leave a task, so a bucket of near copies never turns into all its
+   pairs.
 
 With 24 bands of 4 slots, two texts of similarity 0.8 miss each other in all
 bands with a probability of about 3 in a million.
@@ -30,10 +31,10 @@ from shelfwatch.sources.tables import table_path
 
 BANDS = 24
 BAND_ROWS = 4
-BLOCK_MEMBERS = 1024
-NEAR_MARGIN = 0.15
-#: One true link joins two components; a member has this many tries in each of its buckets.
-NEAREST = 3
+#: Shingles of the members that one block of a bucket holds, on average; 4 MB.
+BLOCK_SHINGLES = 500_000
+#: Five standard deviations of the similarity that a signature of 96 slots estimates for linked texts.
+NEAR_MARGIN = 0.2
 
 
 def _hashed(docs: DataFrame, words: int) -> DataFrame:
@@ -81,43 +82,88 @@ def _linked(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Data
     return met.where("text_a is not null and text_b is not null").mapInArrow(check, pairs.select("a", "b").schema)
 
 
-def _nearest_apart(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) to check between components that share a bucket.
-
-    ``members`` has bucket, id, component and sketch. Every member is compared with all members of other
-    components in its bucket and names the nearest of each, if their signatures agree nearly enough. Large
-    buckets are dealt out as pairs of blocks, so no task holds more than two blocks of a bucket at once.
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Neighbouring rows with an equal first column as one table each, also where they span batches."""
+    held, last = [], None
+    for batch in batches:
+        keys = batch.column(0).to_numpy()
+        edges = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1), len(keys)]
+        for start, end in zip(edges, edges[1:]):
+            if held and end > start and keys[start] != last:
+                yield pa.Table.from_batches(held)
+                held = []
+            if end > start:
+                held.append(batch.slice(start, end - start))
+                last = keys[start]
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _links_apart(members: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (a, b) between components that share a bucket, as many as it takes to join them.
+
+    ``members`` has bucket, id, component, sketch and n_shingles. All members of a bucket are compared: first
+    by signature, then, where that is nearly enough, on the full sets. Large buckets are dealt out as pairs of
+    blocks, so no task holds more than two blocks of a bucket at once.
     """
-    mixed = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("component").alias("low"),
-                                          F.max("component").alias("high")).where("low <> high")
-    blocks = F.ceil(F.col("n") / BLOCK_MEMBERS).cast("int")
-    own = F.pmod(F.xxhash64("id"), blocks).cast("int")
-    dealt = (members.join(mixed.select("bucket", "n"), "bucket").withColumn("own", own)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-             .groupBy("bucket", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
-             .agg(F.collect_list("id").alias("ids"), F.collect_list("component").alias("parts"),
-                  F.collect_list("own").alias("blocks"), F.collect_list("sketch").alias("sketches")))
+    mixed = members.groupBy("bucket").agg(
+        F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"),
+        F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    apart = members.join(mixed.select("bucket", "blocks"), "bucket").drop("n_shingles")
     id_type = dict(members.dtypes)["id"]
-    least_agreement = percent / 100 - NEAR_MARGIN
 
-    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = set()
-            for ids, parts, blocks, sketches in zip(*(batch.column(n) for n in ("ids", "parts", "blocks", "sketches"))):
-                ids, parts, blocks = ids.as_py(), np.unique(parts.as_py(), return_inverse=True)[1], np.array(blocks.as_py())
-                two_blocks = blocks.min() != blocks.max()
-                ranks = np.frombuffer(b"".join(sketches.as_py()), np.uint8).reshape(len(ids), -1)
-                for i in range(len(ids)):
-                    agree = (ranks == ranks[i]).mean(axis=1)
-                    # Members of one block meet where that block is paired with itself.
-                    apart = (parts != parts[i]) & (blocks != blocks[i]) if two_blocks else parts != parts[i]
-                    near = np.flatnonzero((agree >= least_agreement) & apart)
-                    nearest_few = near[np.argsort(-agree[near], kind="stable")][:NEAREST]
-                    found.update((min(ids[i], ids[j]), max(ids[i], ids[j])) for j in nearest_few)
-            yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in found], batch.schema.field("ids").type.value_type)
-                                              for k in (0, 1)], ["a", "b"])
-
-    return dealt.mapInArrow(nearest, f"a {id_type}, b {id_type}").distinct()
+            found = [shingle_set(word_hashes(t.as_buffer()), words).tobytes() for t in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["id", "shingles"])
+
+    wanted = stored(apart.select("id").distinct(), "apart")
+    shingles = (docs.where("text is not null").join(wanted, "id").select("id", "text")
+                .mapInArrow(sets, f"id {id_type}, shingles binary"))
+    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    dealt = (apart.join(shingles, "id").withColumn("own", own).withColumn("other", other)
+             .select(F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("deal"),
+                     "id", "component", "own", "sketch", "shingles")
+             .repartition("deal").sortWithinPartitions("deal"))
+
+    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in _runs(batches):
+            found = linking_pairs(*(run.column(n) for n in ("component", "own", "sketch", "shingles")), percent)
+            ids = run.column("id").combine_chunks()
+            yield pa.RecordBatch.from_arrays([ids.take(pa.array([p[k] for p in found], pa.int64())) for k in (0, 1)],
+                                             ["a", "b"])
+
+    return dealt.mapInArrow(joined, f"a {id_type}, b {id_type}")
+
+
+def linking_pairs(components, blocks, sketches, shingles, percent: int) -> list[tuple[int, int]]:
+    """Places of linked members that join all components with a link between them; one pair for every join.
+
+    Members of one block meet where that block is dealt alone; of two blocks, only members of different ones
+    are compared.
+    """
+    parts, blocks = np.unique(components.to_numpy(), return_inverse=True)[1], blocks.to_numpy()
+    two_blocks = blocks.min() != blocks.max()
+    ranks = np.frombuffer(b"".join(sketches.to_pylist()), np.uint8).reshape(len(parts), -1)
+    sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in shingles]
+    numbers = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    sets = np.split(numbers, np.cumsum([len(s) for s in sets])[:-1])
+    own, found = np.zeros(len(numbers), bool), []
+    for i in range(len(parts) - 1):
+        apart = parts[i + 1:] != parts[i]
+        if two_blocks:
+            apart &= blocks[i + 1:] != blocks[i]
+        others = i + 1 + np.flatnonzero(apart)
+        near = others[(ranks[others] == ranks[i]).mean(axis=1) >= percent / 100 - NEAR_MARGIN]
+        own[sets[i]] = True
+        for j in near:
+            shared = np.count_nonzero(own[sets[j]])
+            if parts[j] != parts[i] and 100 * shared >= percent * (len(sets[i]) + len(sets[j]) - shared):
+                found.append((i, int(j)))
+                parts[parts == parts[j]] = parts[i]
+        own[sets[i]] = False
+    return found
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -133,7 +179,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     rows = stored(_hashed(docs, words), "shingles")
     classes = rows.where("n_shingles > 0").groupBy("key_1", "key_2").agg(F.min("id").alias("class_id"))
     leaders = rows.join(classes.withColumnRenamed("class_id", "id"), ["key_1", "key_2", "id"], "left_semi")
-    members = leaders.select("id", "sketch", F.explode("bands").alias("bucket"))
+    members = leaders.select("id", "sketch", "n_shingles", F.explode("bands").alias("bucket"))
 
     lowest = members.groupBy("bucket").agg(F.min("id").alias("a"), F.count("*").alias("n")).where("n > 1")
     first = (members.select("bucket", F.col("id").alias("b")).join(lowest, "bucket").where("a <> b")
@@ -142,7 +188,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
 
     groups = components(links)
     labelled = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    more = stored(_linked(_nearest_apart(labelled, percent), docs, words, percent), "links")
+    more = stored(_links_apart(labelled, docs, words, percent), "links")
     if not more.isEmpty():
         groups = components(links.unionByName(more))
 

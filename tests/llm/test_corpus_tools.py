@@ -186,3 +186,11 @@ def test_shards_follow_the_published_algorithm(spark, sf0001):
         assert slots == list(range(len(slots)))
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{sf0001}/documents.parquet").collect()}
     assert all(r.text_crc32 == zlib.crc32(texts[r.doc_id].encode()) for r in rows)
+
+
+def test_blocks_of_a_bucket_join_all_linked_components(spark, monkeypatch):
+    # Neighbours in each chain share over 80% of their shingles, its ends do not; small blocks split the buckets.
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 300)
+    texts = [" ".join(made_up(chain, 100)[:100 - 6 * step] + made_up(50 + chain, 6 * step)) for step in range(6) for chain in range(5)]
+    rows = near_duplicates.near_duplicate_groups(docs_of(spark, texts)).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {i: i % 5 for i in range(len(texts))}
