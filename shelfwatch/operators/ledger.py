@@ -119,6 +119,10 @@ def _fold_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                                          names=cols + ["verdict", "balance_after"])
 
 
+#: Order number of the movement that opens a new lot: before every later movement of the lot.
+OPENING_SEQ = 0
+
+
 def movement_verdicts_of(movements: DataFrame, lots: DataFrame,
                          opening: DataFrame | None = None, columns: tuple[str, ...] | None = None) -> DataFrame:
     """Every distinct movement with ``verdict`` and ``balance_after`` (NULL when refused).
@@ -183,5 +187,5 @@ def running_balance_of(movements: DataFrame) -> DataFrame:
     """Unguarded running balance of an already accepted ledger, per lot in (seq, id) order."""
     w = (Window.partitionBy("batch_id").orderBy("seq", "id")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (distinct_by_id(movements).where(F.col("quantity_delta") != 0)
+    return (distinct_by_id(movements.where(F.col("quantity_delta") != 0))
             .withColumn("balance_after", F.sum("quantity_delta").over(w)))

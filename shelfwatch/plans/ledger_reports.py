@@ -21,7 +21,7 @@ from shelfwatch.operators.ledger import (
 from shelfwatch.operators.lots import with_effective_expiry
 from shelfwatch.session import fresh_dir
 from shelfwatch.sources import fs
-from shelfwatch.sources.sinks import append_rows, publish_snapshot, row_fingerprint, write_monthly
+from shelfwatch.sources.sinks import append_rows, publish_snapshot, row_fingerprint, stored_rows, write_monthly
 from shelfwatch.sources.tables import Tables
 
 SERIES_END = dt.date(2026, 6, 30)
@@ -257,34 +257,31 @@ def publish_lot_snapshot(spark: SparkSession, tables_dir: str, snapshot_root: st
 def run_apply_ledger(spark: SparkSession, tables_dir: str, out_root: str) -> dict[str, str]:
     """Apply the proposed feed on top of the stored ledger under ``out_root``.
 
-    Accepted movements (with ``balance_after``) are appended to ``ledger``,
-    refused ones with their code to ``rejected``, and a new lot snapshot is
-    published under ``snapshots``. Ids already decided in an earlier run are
-    skipped and each lot continues from its stored balance, so replaying a
-    feed changes nothing.
+    Every movement is stored with its verdict and ``balance_after`` in one
+    write, accepted and refused ones in folders of their own, so no
+    interruption parts them; then a new lot snapshot is published under
+    ``snapshots``. Ids decided in an earlier run are skipped and each lot
+    continues from its stored balance, so replaying a feed changes nothing.
     """
     t = Tables(spark, tables_dir)
-    ledger, rejected = os.path.join(out_root, "ledger"), os.path.join(out_root, "rejected")
-    feed = distinct_by_id(t.stock_movement)
-    opening = None
-    if fs.has_children(spark, ledger):
-        stored = spark.read.parquet(ledger)
-        feed = feed.join(stored.select("id"), "id", "left_anti")
-        opening = stored.groupBy("batch_id").agg(F.sum("quantity_delta").alias("balance"))
-    if fs.has_children(spark, rejected):
-        feed = feed.join(spark.read.parquet(rejected).select("id"), "id", "left_anti")
-    v = movement_verdicts_of(feed, t.stock_lot, opening).persist()
-    cols = [c for c in t.stock_movement.columns]
-    append_rows(v.where(F.col("verdict") == ACCEPTED).select(*cols, "balance_after"), ledger)
-    append_rows(v.where(F.col("verdict") != ACCEPTED).select(*cols, "verdict"), rejected)
-    v.unpersist()
-    all_accepted = spark.read.parquet(ledger).withColumn("verdict", F.lit(ACCEPTED))
+    decided = os.path.join(out_root, "movements")
+    columns = [*t.stock_movement.columns, "verdict", "balance_after"]
+    outcome = F.when(F.col("verdict") == ACCEPTED, F.lit("accepted")).otherwise(F.lit("refused")).alias("outcome")
+    layout = movement_verdicts_of(t.stock_movement, t.stock_lot).select(*columns, outcome).schema
+    earlier = stored_rows(spark, decided, layout)
+    opening = (earlier.where(F.col("outcome") == "accepted").groupBy("batch_id")
+               .agg(F.sum("quantity_delta").alias("balance")))
+    feed = distinct_by_id(t.stock_movement).join(earlier.select("id"), "id", "left_anti")
+    (movement_verdicts_of(feed, t.stock_lot, opening).select(*columns, outcome)
+     .write.mode("append").partitionBy("outcome").parquet(decided))
+    all_accepted = stored_rows(spark, decided, layout).where(F.col("outcome") == "accepted")
     snap = with_effective_expiry(lot_balances(t.stock_lot, all_accepted), t.product, t.drug_catalog).select(
         F.col("id").alias("batch_id"), "organization_id", "location_id", "product_id", "batch_number",
         "expiry_date", "effective_expiry_date", F.col("ledger_on_hand").alias("quantity_on_hand"),
         F.col("ledger_status").alias("status"), "unit_cost_minor", "currency", "deleted_at")
     snapshot = publish_snapshot(spark, snap, os.path.join(out_root, "snapshots"), SNAPSHOT_ORDER)
-    return {"ledger": ledger, "rejected": rejected, "snapshot": snapshot}
+    return {"ledger": os.path.join(decided, "outcome=accepted"), "rejected": os.path.join(decided, "outcome=refused"),
+            "snapshot": snapshot}
 
 
 # Reference SQL (DuckDB): the guarded fold as a recursive CTE, one step per row of a lot.

@@ -42,10 +42,10 @@ def demand_forecast(spark: SparkSession, tables_dir: str, cutoff: dt.date = FORE
     """
     t = Tables(spark, tables_dir)
     start = cutoff - dt.timedelta(days=history_days)
-    m = distinct_by_id(t.stock_movement).where(
+    m = distinct_by_id(t.stock_movement.where(
         (F.col("occurred_at") < instant_lit(cutoff)) & (F.col("recorded_at") < instant_lit(cutoff))
         & (F.col("occurred_at") >= instant_lit(start))
-        & F.col("reason").isin(*DISPENSE_REASONS) & (F.col("quantity_delta") < 0))
+        & F.col("reason").isin(*DISPENSE_REASONS) & (F.col("quantity_delta") < 0)))
     hist = m.groupBy("location_id", "product_id").agg(F.sum(-F.col("quantity_delta")).alias("_units"))
     pairs = t.stock_lot.select("location_id", "product_id").distinct()
     rate = F.coalesce(F.col("_units"), F.lit(0)).cast("double") / F.lit(float(history_days))

@@ -127,7 +127,7 @@ REFERENCES = (
 
 def orphans(child: DataFrame, column: str, parent: DataFrame, parent_has_owner: bool) -> DataFrame:
     """Children whose reference is missing or owned by another tenant; NULL references pass."""
-    c = distinct_by_id(child).where(F.col(column).isNotNull()).select(
+    c = distinct_by_id(child.where(F.col(column).isNotNull())).select(
         F.col("id").alias("child_id"), F.col(column).alias("_ref"), F.col("organization_id").alias("_c_org"))
     p_org = F.col("organization_id") if parent_has_owner else F.lit(None).cast("string")
     p = parent.select(F.col("id").alias("_p_id"), p_org.alias("_p_org")).dropDuplicates(["_p_id"])

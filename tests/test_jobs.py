@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from shelfwatch.operators.ledger import lot_balances, movement_verdicts_of
 from shelfwatch.plans import alerts, ingest, ledger_reports, quality, tenancy
 
 
@@ -20,6 +22,53 @@ def test_receive_stock_rerun_adds_nothing(spark, sf0001, scratch):
     assert spark.read.parquet(first["decided"]).count() == ingest.receive_stock(spark, sf0001).count()
 
 
+class Stopped(Exception):
+    """Stands for a lost driver in these tests."""
+
+
+def stop_after(monkeypatch, module, name: str, calls: int) -> None:
+    """Let ``module.name`` work ``calls`` times and then stop the job."""
+    real, made = getattr(module, name), []
+
+    def counted(*args):
+        if len(made) == calls:
+            raise Stopped
+        made.append(name)
+        return real(*args)
+
+    monkeypatch.setattr(module, name, counted)
+
+
+@pytest.mark.parametrize("writes", [0, 1, 2])
+def test_interrupted_receipts_are_completed(spark, sf0001, scratch, monkeypatch, writes):
+    with monkeypatch.context() as m, pytest.raises(Stopped):
+        stop_after(m, ingest, "append_missing", writes)
+        ingest.run_receive_stock(spark, sf0001, scratch)
+    paths = ingest.run_receive_stock(spark, sf0001, scratch)
+    want = {r.verdict: r["count"] for r in ingest.receive_stock(spark, sf0001).groupBy("verdict").count().collect()}
+    accepted = want.pop("accepted")
+    assert [spark.read.parquet(paths[k]).count() for k in ("lots", "movements", "rejected")] == [
+        accepted, accepted, sum(want.values())]
+
+
+def test_received_stock_reaches_the_ledger(spark, sf0001, scratch):
+    paths = ingest.run_receive_stock(spark, sf0001, scratch)
+    lots, moves = spark.read.parquet(paths["lots"]), spark.read.parquet(paths["movements"])
+    balances = lot_balances(lots, movement_verdicts_of(moves, lots))
+    assert balances.where("ledger_on_hand = quantity_received").count() == lots.count() > 0
+
+
+def test_interrupted_and_repeated_product_intake_stores_each_product_once(spark, sf0001, scratch, monkeypatch):
+    with monkeypatch.context() as m, pytest.raises(Stopped):
+        stop_after(m, ingest, "append_missing", 1)
+        ingest.run_ingest_products(spark, sf0001, scratch)
+    want = {r.verdict: r["count"] for r in ingest.ingest_products(spark, sf0001).groupBy("verdict").count().collect()}
+    for _ in range(2):
+        paths = ingest.run_ingest_products(spark, sf0001, scratch)
+        assert spark.read.parquet(paths["products"]).count() == want["accepted"]
+        assert spark.read.parquet(paths["rejected"]).count() == sum(want.values()) - want["accepted"]
+
+
 def test_append_ledger_twice_stores_each_id_once(spark, sf0001, scratch):
     from shelfwatch.sources.tables import read_table
     feed = read_table(spark, sf0001, "stock_movement")

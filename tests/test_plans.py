@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from shelfwatch.plans import alerts, analytics, ledger_reports, listing, stock_reports
+from shelfwatch.plans import alerts, analytics, ledger_reports, listing, models, stock_reports
 
 
 def _plan(df) -> str:
@@ -42,3 +42,15 @@ def test_keyset_predicate_is_an_expanded_or(spark, sf0001):
     import datetime as dt
     plan = _plan(listing.list_lots_page(spark, sf0001, after=(dt.date(2026, 7, 1), "0190")))
     assert "struct(" not in plan.split("Filter")[1].split("\n")[0]
+
+
+def test_filters_reach_the_movement_scan_before_copies_are_dropped(spark, sf0001):
+    length = "spark.sql.maxMetadataStringLength"
+    usual = spark.conf.get(length)
+    spark.conf.set(length, "2000")
+    try:
+        for query in (analytics.fefo_allocate, analytics.approx_top_dispensed_products, models.demand_forecast):
+            scans = [line for line in _plan(query(spark, sf0001)).splitlines() if "stock_movement.parquet" in line]
+            assert scans and all("LessThan(quantity_delta,0)" in line for line in scans)
+    finally:
+        spark.conf.set(length, usual)
