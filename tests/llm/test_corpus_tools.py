@@ -138,6 +138,20 @@ def test_repeated_passages_go_once_and_the_rest_is_untouched(spark):
     assert rows[1].lines_removed >= 20 and left[0] == "intro" and left[-1] == "outro" and len(left) == 32 - rows[1].lines_removed
 
 
+def test_short_repeated_passages_go_whole(spark):
+    lines = [" ".join(made_up(i, 8)) for i in range(200)]
+    texts, want = ["\n".join(lines)], ["\n".join(lines)]
+    for i, size in enumerate((2, 3, 4, 6, 10) * 6):
+        own = [f"own {i} {n}" for n in range(4)]
+        texts.append("\n".join([*own[:2], *lines[5 * i:5 * i + size], *own[2:]]))
+        want.append("\n".join(own))
+    texts += [f"alone\n{lines[0]}\nalone too", "again\n" * 5 + "end", "left\n\nright", "x\nleft\n\nright"]
+    want += [texts[-4], "again\nagain\nend", "left\n\nright", "x"]
+    rows = {r.doc_id: r for r in line_chunks.drop_repeated_chunks(docs_of(spark, texts)).collect()}
+    assert [rows[i].text for i in range(len(texts))] == want
+    assert [(rows[i].chunks_removed, rows[i].lines_removed) for i in range(1, 6)] == [(1, n) for n in (2, 3, 4, 6, 10)]
+
+
 def test_edited_texts_stay_alike(spark):
     texts = [" ".join(made_up(i, 400)) for i in range(6)] + [" ".join(made_up(0, 400))]
     rows = {r.doc_id: r for r in piecewise_fingerprint.compare_with_followers(docs_of(spark, texts)).collect()}
