@@ -24,8 +24,9 @@ from shelfwatch.sources.tables import table_path
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo cite code data dfn em font i kbd mark q s samp small span strong sub sup time u var wbr".split())
-CLUTTER_TAGS = frozenset("head script style noscript template nav footer aside form button select textarea iframe svg object menu dialog".split())
-#: Words in a class, id or role that mark a block as clutter wherever it stands.
+CLUTTER_TAGS = frozenset("head script style noscript template nav footer aside button select textarea iframe svg object menu dialog".split())
+#: Words in a class, id or role that mark a block as clutter wherever it stands. Such a block, like a form, can also
+#: be the frame of the whole page, so an article or main element inside it counts.
 CLUTTER_NAMES = frozenset("""ad ads advert adverts advertisement sponsored promo banner cookie cookies consent notice popup modal
     sidebar comment comments disqus menu navbar navigation breadcrumb breadcrumbs footer newsletter subscribe social share
     related complementary contentinfo""".split())
@@ -38,21 +39,22 @@ class PageReader(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str]] = []
-        self.regions: dict[str, list[str]] = {"article": [], "main": [], "open": []}
-        self.seen: set[str] = set()
+        # A region is its kind and the number of blocks around it that look like clutter.
+        self.open: list[tuple[str, tuple[str, int]]] = []
+        self.regions: dict[tuple[str, int], list[str]] = {("open", 0): []}
 
-    def _region(self, tag: str, attrs: list[tuple[str, str | None]]) -> str:
-        around = self.open[-1][1] if self.open else "open"
+    def _region(self, tag: str, attrs: list[tuple[str, str | None]]) -> tuple[str, int]:
+        around, frames = self.open[-1][1] if self.open else ("open", 0)
         named = dict(attrs)
         names = set(re.findall(r"[a-z]+", " ".join(named.get(k) or "" for k in ("class", "id", "role")).lower()))
-        if around == "clutter" or tag in CLUTTER_TAGS or (tag == "header" and around == "open"):
-            return "clutter"
-        if tag not in ("html", "body", "article", "main") and names & CLUTTER_NAMES:
-            return "clutter"
+        if around == "clutter" or tag in CLUTTER_TAGS or (tag == "header" and around in ("open", "frame")):
+            return "clutter", frames
+        main = tag == "main" or named.get("role") == "main"
+        if tag == "form" or tag not in ("html", "body", "article") and not main and names & CLUTTER_NAMES:
+            return "frame", frames + 1
         if tag == "article" or around == "article":
-            return "article"
-        return "main" if tag == "main" or "main" in names and named.get("role") == "main" else around
+            return "article", frames
+        return "main" if main else around, frames
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
@@ -60,7 +62,8 @@ class PageReader(HTMLParser):
             if self.open and self.open[-1][0] == "p" or tag == "li" and self.open and self.open[-1][0] == "li":
                 self.open.pop()
         region = self._region(tag, attrs)
-        self.seen.add(region)
+        if region[0] in ("article", "main"):
+            self.regions.setdefault(region, [])
         if tag not in VOID:
             self.open.append((tag, region))
 
@@ -76,20 +79,28 @@ class PageReader(HTMLParser):
         self._write(data.replace("\0", " "))
 
     def _write(self, text: str) -> None:
-        region = self.open[-1][1] if self.open else "open"
-        if region != "clutter":
+        region = self.open[-1][1] if self.open else ("open", 0)
+        if region in self.regions:
             self.regions[region].append(text)
 
 
 def read_page(html: str) -> tuple[str | None, list[str]]:
-    """The text of the page's article, or None if it has none, and its blocks outside of any named region."""
+    """The text of the page's article, or None if it has none, and its blocks outside of any named region.
+
+    The article with the fewest clutter-like blocks around it counts: deeper ones are comments or teasers. A main
+    element counts without an article, or if its only articles lie in such blocks and have less text than itself.
+    """
     reader = PageReader()
     reader.feed(html)
     reader.close()
-    blocks = {name: [b for b in (" ".join(b.split()) for b in "".join(parts).split("\0")) if b]
-              for name, parts in reader.regions.items()}
-    region = next((name for name in ("article", "main") if name in reader.seen), None)
-    return " ".join(blocks[region]) if region else None, blocks["open"]
+    blocks = {region: [b for b in (" ".join(b.split()) for b in "".join(parts).split("\0")) if b]
+              for region, parts in reader.regions.items()}
+    texts = {region: " ".join(found) for region, found in blocks.items() if region[0] != "open"}
+    best = [min((frames, text) for (kind, frames), text in texts.items() if kind == wanted and text)
+            for wanted in ("article", "main") if any(kind == wanted and text for (kind, _), text in texts.items())]
+    if len(best) == 2 and best[0][0] > best[1][0]:
+        best.sort(key=lambda found: -len(found[1]))
+    return best[0][1] if best else "" if texts else None, blocks["open", 0]
 
 
 def repeated_places(pages: list[list[str]], length: int = REPEATED_WORDS) -> list[np.ndarray]:

@@ -129,6 +129,18 @@ def test_pages_without_an_article_lose_what_the_host_repeats(spark):
     assert texts == {**{i: " ".join(made_up(i, 12)) + " & more" for i in range(3)}, 3: "Title Body text", 4: ""}
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='layout has-sidebar'><article>The text</article><div class='sidebar'>old</div></div>",
+    "<form><nav>menu</nav><div id='menu-page'><main>The <b>text</b></main></div><input></form>",
+    "<main><h1>Top</h1><div class='with-comments'><article>The text</article></div></main>",
+    "<div class='social'><article>The text</article><div class='comments'><article>A longer comment</article></div></div>",
+    "<main>The text<div class='related'><article>Other</article></div></main>",
+    "<div role='main' class='no-sidebar'>The text<form>Search</form></div><aside><article>Teaser</article></aside>",
+])
+def test_articles_inside_clutter_like_frames_are_read(page):
+    assert page_text.read_page(f"<html><body>{page}<p>after</body></html>")[0] == "The text"
+
+
 def test_repeated_passages_go_once_and_the_rest_is_untouched(spark):
     passage = [" ".join(made_up(i, 8)) for i in range(30)]
     texts = ["\n".join(passage), "\n".join(["intro", *passage, "outro"]), "one\ntwo", "single line", None]
