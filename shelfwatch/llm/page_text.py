@@ -2,9 +2,9 @@
 
 Markup settles most of a page: what lies in an article is its text, and menus,
 footers, forms and the like are not. Pages without an article leave blocks that
-no tag explains. For these the blocks of all pages of a host are joined into one
-stream of words and sorted as a suffix array: long runs of words that several
-pages share are the host's boilerplate and go; the runs unique to a page stay.
+no tag explains. For these every run of eight words is counted over all pages of
+the host: runs that several pages share are the host's boilerplate and go; the
+words unique to a page stay.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +30,6 @@ CLUTTER_NAMES = frozenset("""ad ads advert adverts advertisement sponsored promo
     sidebar comment comments disqus menu navbar navigation breadcrumb breadcrumbs footer newsletter subscribe social share
     related complementary contentinfo""".split())
 REPEATED_WORDS = 8
-WORDS_PER_GROUP = 500_000
 
 
 class PageReader(HTMLParser):
@@ -103,57 +101,31 @@ def read_page(html: str) -> tuple[str | None, list[str]]:
     return best[0][1] if best else "" if texts else None, blocks["open", 0]
 
 
-def repeated_places(pages: list[list[str]], length: int = REPEATED_WORDS) -> list[np.ndarray]:
-    """Per page, which words lie in a run of ``length`` or more words that another of the pages holds too.
-
-    Sorting all suffixes by their first word, then by twice as many words each round, ranks them; suffixes
-    of equal rank begin with the same run. ``length`` is a power of two.
-    """
-    sizes = [len(words) for words in pages]
-    codes: dict[str, int] = {}
-    # A number of its own ends each page, so that no run crosses from one page to the next.
-    ranks = np.array([code for n, words in enumerate(pages)
-                      for code in (*(codes.setdefault(w, len(codes)) for w in words), -1 - n)], np.int64)
-    owner = np.repeat(np.arange(len(pages)), np.array(sizes, np.int64) + 1)
-    width = 1
-    while width < length:
-        follow = np.concatenate([ranks[width:], np.full(min(width, len(ranks)), -1 - len(pages))])[:len(ranks)]
-        order = np.lexsort((follow, ranks))
-        new = np.concatenate([[False], (np.diff(ranks[order]) != 0) | (np.diff(follow[order]) != 0)])
-        ranks = np.empty_like(ranks)
-        ranks[order] = np.cumsum(new)
-        width *= 2
-    lowest, highest = np.full(len(ranks) + 1, len(pages)), np.full(len(ranks) + 1, -1)
-    np.minimum.at(lowest, ranks, owner)
-    np.maximum.at(highest, ranks, owner)
-    starts = np.concatenate([(lowest != highest)[ranks], np.zeros(length, bool)])
-    covered = np.cumsum(starts[:len(ranks)].astype(int)) - np.cumsum(np.concatenate([np.zeros(length, int), starts[:len(ranks)]]))[:len(ranks)]
-    ends = np.cumsum(np.array(sizes, np.int64) + 1)
-    return [covered[end - size - 1:end - 1] > 0 for size, end in zip(sizes, ends)]
-
-
 def _unique_runs(blocks: DataFrame) -> DataFrame:
-    """(page_key, text) for rows of (host, page_key, n_words, blocks): the words no other page of the host repeats.
+    """(page_key, text) for rows of (host, page_key, blocks): the words no other page of the host repeats.
 
-    A host's pages are dealt by hash into groups of about ``WORDS_PER_GROUP`` words, so a very large host fills
-    many tasks; boilerplate shows in each group. A page that is repeated as a whole is a copy and keeps its words.
+    Every run of ``REPEATED_WORDS`` words is counted over all pages of its host, however many those are. A page that
+    is repeated as a whole is a copy and keeps its words.
     """
-    groups = blocks.groupBy("host").agg(F.ceil(F.sum("n_words") / WORDS_PER_GROUP).alias("groups"))
-    dealt = (blocks.join(groups, "host").groupBy("host", F.pmod(F.xxhash64("page_key"), "groups").alias("group"))
-             .agg(F.collect_list("page_key").alias("keys"), F.collect_list("blocks").alias("pages")))
+    pages = blocks.select("host", "page_key", F.split(F.array_join("blocks", " \0 "), " ").alias("words"))
+    last = F.size("words") - REPEATED_WORDS
+    hashes = F.when(last >= 0, F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))),
+                                           lambda at: F.xxhash64(F.slice("words", at + 1, REPEATED_WORDS))))
+    runs = stored(pages.select("host", "page_key", F.posexplode(hashes).alias("at", "run")), "runs")
+    repeated = (runs.groupBy("host", "run").agg(F.min("page_key").alias("first"), F.max("page_key").alias("last"))
+                .where("first <> last").select("host", "run"))
+    gone = runs.join(repeated, ["host", "run"]).groupBy("page_key").agg(F.collect_list("at").alias("starts"))
 
     def unique(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, texts = [], []
-            for names, pages in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                words = [" \0 ".join(page).split(" ") for page in pages]
-                for name, page, gone in zip(names, words, repeated_places(words)):
-                    kept = page if gone.all() else [w for w, g in zip(page, gone) if not g]
-                    keys.append(name)
-                    texts.append(" ".join(w for w in kept if w != "\0"))
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(texts, pa.string())], ["page_key", "text"])
+            texts = []
+            for words, starts in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+                cut = {at + i for at in starts or () for i in range(REPEATED_WORDS)}
+                kept = words if len(cut) == len(words) else [w for i, w in enumerate(words) if i not in cut]
+                texts.append(" ".join(w for w in kept if w != "\0"))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["page_key", "text"])
 
-    return dealt.select("keys", "pages").mapInArrow(unique, "page_key long, text string")
+    return pages.join(gone, "page_key", "left").select("page_key", "words", "starts").mapInArrow(unique, "page_key long, text string")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -166,7 +138,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     read = stored(describe_texts(pages.select("page_id", "url", key, "html"), "article string, blocks array<string>", read_page), "pages")
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[^/]*//([^/?#]*)", 1)), F.lit(""))
     open_pages = read.where(F.size("blocks") > 0).select(
-        host.alias("host"), "page_key", "article", F.size(F.split(F.array_join("blocks", " "), " ")).alias("n_words"), "blocks")
+        host.alias("host"), "page_key", "article", "blocks")
     asked = open_pages.where("article is null").select("host").distinct()
     runs = _unique_runs(open_pages.join(asked, "host", "left_semi").dropDuplicates(["page_key"]).drop("article"))
     text = F.coalesce("article", "unique", F.lit(""))

@@ -141,6 +141,18 @@ def test_articles_inside_clutter_like_frames_are_read(page):
     assert page_text.read_page(f"<html><body>{page}<p>after</body></html>")[0] == "The text"
 
 
+def open_pages(spark, texts):
+    rows = [(i, "http://large.example/", f"<p>{text}</p>") for i, text in enumerate(texts)]
+    rows = page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(rows, key=lambda r: r.page_id)]
+
+
+def test_boilerplate_of_few_pages_goes_on_a_large_host(spark):
+    own = [" ".join(f"w{i}x{n}" for n in range(30_000)) for i in range(40)]
+    shared = [" ".join(made_up(i // 2, 20)) for i in range(40)]
+    assert open_pages(spark, [f"{a} {b}" for a, b in zip(own, shared)]) == own
+
+
 def test_repeated_passages_go_once_and_the_rest_is_untouched(spark):
     passage = [" ".join(made_up(i, 8)) for i in range(30)]
     texts = ["\n".join(passage), "\n".join(["intro", *passage, "outro"]), "one\ntwo", "single line", None]
