@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.stored import stored
+from shelfwatch.llm.stored import components, stored
 from shelfwatch.llm.texts import describe_texts
 from shelfwatch.sources.tables import table_path
 
@@ -30,6 +30,8 @@ CLUTTER_NAMES = frozenset("""ad ads advert adverts advertisement sponsored promo
     sidebar comment comments disqus menu navbar navigation breadcrumb breadcrumbs footer newsletter subscribe social share
     related complementary contentinfo""".split())
 REPEATED_WORDS = 8
+#: A page with this share of its words in one other page is a copy of it.
+COPIED_PERCENT = 80
 
 
 class PageReader(HTMLParser):
@@ -101,11 +103,33 @@ def read_page(html: str) -> tuple[str | None, list[str]]:
     return best[0][1] if best else "" if texts else None, blocks["open", 0]
 
 
+def _copies(held: DataFrame, pages: DataFrame) -> DataFrame:
+    """(page_key, copy): pages that copy one another have the same ``copy``; pages that copy none are left out.
+
+    ``held`` has the repeated runs of every page (page_key, at, run) with the first and last page that hold them.
+    A page is compared with those pages only, and joined to the one that holds most of it, so a short page full of
+    boilerplate does not link all others.
+    """
+    pairs = held.select("page_key", F.explode(F.array("first", "last")).alias("other")).where("page_key <> other").distinct()
+    others = held.select(F.col("page_key").alias("other"), "run").distinct()
+    common = (held.select("page_key", "at", "run").join(pairs, "page_key").join(others, ["other", "run"])
+              .groupBy("page_key", "other").agg(F.sort_array(F.collect_list("at")).alias("starts")))
+    # A run adds the words up to the next one, at most its own length.
+    words = F.aggregate("starts", F.struct(F.lit(0).alias("words"), F.lit(-REPEATED_WORDS).alias("at")), lambda s, at: F.struct(
+        (s["words"] + F.least(F.lit(REPEATED_WORDS), at - s["at"])).alias("words"), at.alias("at")), lambda s: s["words"])
+    best = (common.select("page_key", "other", words.alias("common")).join(pages.select("page_key", F.size("words").alias("n")), "page_key")
+            .where(F.col("common") * 100 >= F.col("n") * COPIED_PERCENT)
+            .groupBy("page_key").agg(F.min(F.struct(-F.col("common"), "other")).alias("best")))
+    return components(best.select(F.col("page_key").alias("a"), F.col("best.other").alias("b"))).select(
+        F.col("id").alias("page_key"), F.col("component").alias("copy"))
+
+
 def _unique_runs(blocks: DataFrame) -> DataFrame:
     """(page_key, text) for rows of (host, page_key, blocks): the words no other page of the host repeats.
 
-    Every run of ``REPEATED_WORDS`` words is counted over all pages of its host, however many those are. A page that
-    is repeated as a whole is a copy and keeps its words.
+    Every run of ``REPEATED_WORDS`` words is counted over all pages of its host, however many those are. Pages that
+    copy one another, exactly or nearly, count once and so keep their text; what they share with other pages goes. A
+    page of nothing but repeated words keeps them.
     """
     pages = blocks.select("host", "page_key", F.split(F.array_join("blocks", " \0 "), " ").alias("words"))
     last = F.size("words") - REPEATED_WORDS
@@ -113,8 +137,12 @@ def _unique_runs(blocks: DataFrame) -> DataFrame:
                                            lambda at: F.xxhash64(F.slice("words", at + 1, REPEATED_WORDS))))
     runs = stored(pages.select("host", "page_key", F.posexplode(hashes).alias("at", "run")), "runs")
     repeated = (runs.groupBy("host", "run").agg(F.min("page_key").alias("first"), F.max("page_key").alias("last"))
-                .where("first <> last").select("host", "run"))
-    gone = runs.join(repeated, ["host", "run"]).groupBy("page_key").agg(F.collect_list("at").alias("starts"))
+                .where("first <> last"))
+    held = stored(runs.join(repeated, ["host", "run"]), "repeated-runs")
+    copy = F.coalesce("copy", "page_key")
+    boilerplate = (held.join(_copies(held, pages), "page_key", "left").groupBy("host", "run")
+                   .agg(F.min(copy).alias("first"), F.max(copy).alias("last")).where("first <> last").select("host", "run"))
+    gone = held.join(boilerplate, ["host", "run"]).groupBy("page_key").agg(F.collect_list("at").alias("starts"))
 
     def unique(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -141,9 +169,11 @@ def extract_text(pages: DataFrame) -> DataFrame:
         host.alias("host"), "page_key", "article", "blocks")
     asked = open_pages.where("article is null").select("host").distinct()
     runs = _unique_runs(open_pages.join(asked, "host", "left_semi").dropDuplicates(["page_key"]).drop("article"))
-    text = F.coalesce("article", "unique", F.lit(""))
-    return read.join(runs.withColumnRenamed("text", "unique"), "page_key", "left").select(
-        "page_id", "url", text.alias("text"), F.length(text).cast("long").alias("n_chars"))
+    # Only pages without an article are shuffled to meet their words.
+    settled = read.where("article is not null").select("page_id", "url", F.col("article").alias("text"))
+    others = read.where("article is null").select("page_id", "url", "page_key").join(runs, "page_key", "left").select(
+        "page_id", "url", F.coalesce("text", F.lit("")).alias("text"))
+    return settled.unionByName(others).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def extract_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -153,6 +153,15 @@ def test_boilerplate_of_few_pages_goes_on_a_large_host(spark):
     assert open_pages(spark, [f"{a} {b}" for a, b in zip(own, shared)]) == own
 
 
+def test_near_copies_of_a_page_keep_their_text(spark):
+    menu = " ".join(made_up(500, 15))
+    story = made_up(501, 60)
+    dated = [*story[:30], "yesterday", *story[31:]]
+    own = [" ".join(story), " ".join(dated), " ".join(story[:50]), *(" ".join(made_up(i, 40)) for i in range(3)), "Contact"]
+    assert open_pages(spark, [f"{menu}</p><p>{text}" for text in own]) == own
+    assert open_pages(spark, own[:2]) == own[:2]
+
+
 def test_repeated_passages_go_once_and_the_rest_is_untouched(spark):
     passage = [" ".join(made_up(i, 8)) for i in range(30)]
     texts = ["\n".join(passage), "\n".join(["intro", *passage, "outro"]), "one\ntwo", "single line", None]
