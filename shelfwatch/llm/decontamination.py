@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from shelfwatch.llm.stored import stored
 from shelfwatch.sources.tables import table_path
 
-#: 1 marks the words a seed reads, 0 those it ignores.
-MASKS = ("11101", "111001")
-WINDOW = 7
+#: 1 marks the words a seed reads, 0 those it ignores; then the fewest and most words of the items it serves.
+#: Together they find every item of which 80% of the words are in place, whichever words were replaced.
+MASKS = (("11101", 5, None), ("111001", 6, None), ("10111", 5, 10), ("11011", 5, 10), ("1111", 4, 10),
+         ("111", 3, 3), ("11", 2, 2), ("1", 1, 1))
 STRETCH = 15
 SEEDS_PER_SLICE = 1_000_000
 
@@ -30,22 +31,34 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
-def _position(place: Column) -> Column:
-    """The word position that the ``place``-th seed of a text begins at."""
-    return F.floor(place / len(MASKS)).cast("int")
+def _serves(size: Column, fewest: int, most: int | None) -> Column:
+    """Whether a mask for items of ``fewest`` to ``most`` words serves one of ``size`` words."""
+    return size.between(fewest, most) if most else size >= fewest
 
 
-def _seeds(rows: DataFrame, key: str) -> DataFrame:
-    """(key, place, seed) for every mask at every word position of ``rows`` (key, text)."""
+def _masks(benchmark: DataFrame) -> list[tuple[str, int, int | None]]:
+    """The masks that any item of ``benchmark`` needs; those for short items cost nothing without such items."""
+    size = F.size(_words(F.col("text")))
+    needed = benchmark.agg(*(F.max(_serves(size, *lengths)) for _, *lengths in MASKS)).first()
+    return [mask for mask, is_needed in zip(MASKS, needed) if is_needed]
+
+
+def _seeds(rows: DataFrame, key: str, masks: list[tuple[str, int, int | None]], items: bool = False) -> DataFrame:
+    """(key, place, seed) for every mask at every word position of ``rows`` (key, text) where it fits.
+
+    The ``place``-th seed begins at word ``place // len(masks)``. Items have only the seeds of masks that serve them.
+    """
     words = rows.select(key, F.transform(_words(F.col("text")), lambda word: F.xxhash64(word)).alias("words"))
+    size = F.size("words")
 
     def hashes(at: Column) -> Column:
-        return F.array(*(F.xxhash64(F.lit(n), *(F.get("words", at + i) for i, read in enumerate(mask) if read == "1"))
-                         for n, mask in enumerate(MASKS)))
+        return F.array(*(F.when((at + len(mask) <= size) & (_serves(size, *lengths) if items else F.lit(True)), F.xxhash64(
+            F.lit(n), *(F.get("words", at + i) for i, read in enumerate(mask) if read == "1")))
+            for n, (mask, *lengths) in enumerate(masks)))
 
-    last = F.size("words") - WINDOW
+    last = size - min((len(mask) for mask, *_ in masks))
     seeds = F.when(last >= 0, F.flatten(F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), hashes)))
-    return words.select(key, F.posexplode(seeds).alias("place", "seed"))
+    return words.select(key, F.posexplode(seeds).alias("place", "seed")).where("seed is not null")
 
 
 def _best_share(words: Column, item: Column, start: Column) -> Column:
@@ -61,17 +74,23 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, percent: int = 80) -> Da
 
     ``similarity`` is the highest share of equal words, in place, in a stretch of 15 words of the item (all of
     a shorter one), and at least ``percent`` percent; ``at`` is the first word position where the item was laid
-    against the document. Case, punctuation and white space do not count. Null texts, and texts and items of
-    fewer than 7 words, match nothing. A large benchmark is looked up slice by slice, with the same result.
+    against the document. Case, punctuation and white space do not count. Null texts and items
+    without words match nothing. An item of a few words matches wherever they stand in a row. A large benchmark is looked up slice by slice, with the same result.
     """
     docs = docs.select("doc_id", "text")
-    wanted = stored(_seeds(benchmark, "item_id").withColumnRenamed("place", "item_place"), "seeds")
+    # Any mask will do for a benchmark without words.
+    masks = _masks(benchmark) or [MASKS[0]]
+    wanted = stored(_seeds(benchmark, "item_id", masks, items=True).withColumnRenamed("place", "item_place"), "seeds")
     slices = 1 + wanted.count() // SEEDS_PER_SLICE
-    found = [_seeds(docs, "doc_id").join(F.broadcast(wanted.where(F.pmod("seed", F.lit(slices)) == n)), "seed")
+    found = [_seeds(docs, "doc_id", masks).join(F.broadcast(wanted.where(F.pmod("seed", F.lit(slices)) == n)), "seed")
              for n in range(slices)]
+
+    def position(place: str) -> Column:
+        return F.floor(F.col(place) / len(masks)).cast("int")
+
     # Written first, so that Spark knows their size when it picks the join with the texts.
     hits = stored(reduce(DataFrame.unionByName, found).select(
-        F.col("doc_id").alias("hit_id"), "item_id", (_position(F.col("place")) - _position(F.col("item_place"))).alias("start")).distinct(), "hits")
+        F.col("doc_id").alias("hit_id"), "item_id", (position("place") - position("item_place")).alias("start")).distinct(), "hits")
     items = benchmark.select("item_id", _words(F.col("text")).alias("item"))
     laid = docs.join(hits, docs["doc_id"].eqNullSafe(hits["hit_id"])).join(items, "item_id")
     # A lambda over a one-element array splits the text once, not once for every word that is compared.

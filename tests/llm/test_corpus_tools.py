@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import random
 import re
 import zlib
@@ -120,6 +121,20 @@ def test_benchmark_passages_with_replaced_words_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(1, 7), (2, 7)}
 
 
+def test_short_items_are_found_whichever_words_were_replaced(spark):
+    items, texts, want = [], [], set()
+    for size in range(1, 16):
+        item = [f"i{size}w{n}" for n in range(size)]
+        items.append((size, " ".join(item)))
+        for changed in itertools.chain.from_iterable(itertools.combinations(range(size), n) for n in range(min(size, 3))):
+            if (size - len(changed)) * 100 >= 80 * size:
+                want.add((len(texts), size))
+            texts.append(" ".join(["before", *("other" if n in changed else w for n, w in enumerate(item))]))
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = decontamination.contaminated(docs_of(spark, texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == want
+
+
 def test_pages_without_an_article_lose_what_the_host_repeats(spark):
     shared = "<div>Home of the town paper. News sports weather and more every day</div>"
     page = "<html><body>{}<p>{} &amp; more<div class='sidebar'>old</div></body>"
