@@ -207,7 +207,15 @@ def group_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of every near-duplicate group; columns stay as they are, and rows without doc_id stay."""
-    groups = near_duplicate_groups(docs, words, percent)
-    dropped = stored(groups.where("not kept").select(F.col("doc_id").alias("dropped_id")).distinct(), "dropped")
-    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
+    """``docs`` with exactly one row of every near-duplicate group; columns stay as they are.
+
+    The row with the lowest doc_id stays, one without a doc_id only if no other has one. Different texts with the same
+    doc_id are different documents. Rows without words are in no group and all stay.
+    """
+    own = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("version"))
+    rows = docs.select(own.alias("id"), F.struct("*").alias("row"))
+    groups = near_duplicate_groups(docs.select(own.alias("doc_id"), "text"), words, percent)
+    decided = stored(groups.where("n_shingles > 0").groupBy(F.col("doc_id").alias("id"))
+                     .agg(F.max("kept").alias("kept"), F.count("*").alias("n")).where("not kept or n > 1"), "decided")
+    repeated = rows.join(decided.where("kept").select("id"), "id", "left_semi").dropDuplicates(["id"])
+    return rows.join(decided, "id", "left_anti").unionByName(repeated).select("row.*")

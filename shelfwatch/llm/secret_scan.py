@@ -27,7 +27,7 @@ CLASSES = {
     "entropy_hex": (re.compile(r"(?<![0-9A-Za-z])[0-9A-Fa-f]{24,}(?![0-9A-Za-z])"), 24, 3.0),
     "entropy_base64": (re.compile(r"[A-Za-z0-9+/_-]{20,}"), 20, 3.9),
 }
-HARMLESS = re.compile(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}|[\d/_+-]+|[A-Za-z]+|([A-Z]?[a-z]+|[A-Z]+|\d{1,4})([/_+-]+([A-Z]?[a-z]+|[A-Z]+|\d{1,4}))*[/_+-]*", re.I)
+HARMLESS = re.compile(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}|[\d/_+-]+|[/_+-]*([a-z]+|\d{1,4})([/_+-]+([a-z]+|\d{1,4}))*[/_+-]*", re.I)
 KINDS = ("assign", "access", "hex", *CLASSES)
 BITS = [0.0] + [n * log2(n) for n in range(1, 65)]
 

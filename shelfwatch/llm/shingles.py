@@ -15,6 +15,7 @@ import numpy as np
 BLOCK_BYTES = 1 << 18
 BASE = np.uint64(0x9E3779B97F4A7C15)
 SPACES = b" \t\n\x0b\x0c\r"
+FOLDED = bytes(range(256)).lower()
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -30,20 +31,31 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(steps)
 
 
-SOLID = np.ones(256, bool)
-SOLID[list(SPACES)] = False
-BYTE_VALUES = mixed(np.frombuffer(bytes(range(256)).lower(), np.uint8).astype(np.uint64) + np.uint64(1))
+def outside(separators: bytes) -> np.ndarray:
+    """For every byte, whether it belongs to a word when ``separators`` end words."""
+    solid = np.ones(256, bool)
+    solid[list(separators)] = False
+    return solid
+
+
+def byte_values(letters: bytes) -> np.ndarray:
+    """The number that stands for every byte in hashes; bytes with the same letter in ``letters`` are alike."""
+    return mixed(np.frombuffer(letters, np.uint8).astype(np.uint64) + np.uint64(1))
+
+
+SOLID = outside(SPACES)
+BYTE_VALUES = byte_values(FOLDED)
 POWERS = _powers(int(BASE), BLOCK_BYTES)
 INVERSE_POWERS = _powers(pow(int(BASE), -1, 1 << 64), BLOCK_BYTES)
 
 
-def whole_word_blocks(codes: np.ndarray) -> Iterator[np.ndarray]:
+def whole_word_blocks(codes: np.ndarray, solid: np.ndarray = SOLID) -> Iterator[np.ndarray]:
     """Consecutive pieces of about ``BLOCK_BYTES``, never cutting a word, so memory stays flat on long texts."""
     start = 0
     while start < len(codes):
         end = start + BLOCK_BYTES
         while end < len(codes):
-            gaps = np.flatnonzero(~SOLID[codes[end:end + BLOCK_BYTES]])
+            gaps = np.flatnonzero(~solid[codes[end:end + BLOCK_BYTES]])
             if len(gaps):
                 end += int(gaps[0])
                 break
@@ -52,20 +64,37 @@ def whole_word_blocks(codes: np.ndarray) -> Iterator[np.ndarray]:
         start = end
 
 
-def word_hashes(text) -> np.ndarray:
-    """One 64-bit hash per word of a UTF-8 buffer, in order."""
-    codes = np.frombuffer(text, np.uint8)
-    found = []
-    for block in whole_word_blocks(codes):
+def hashed_words(text, values: np.ndarray = BYTE_VALUES, solid: np.ndarray = SOLID) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One 64-bit hash per word of a UTF-8 buffer, in order, with the words' first bytes and the bytes after them."""
+    found, at = [(np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64))], 0
+    for block in whole_word_blocks(np.frombuffer(text, np.uint8), solid):
         n = len(block)
         powers = POWERS[:n] if n <= BLOCK_BYTES else _powers(int(BASE), n)
         inverse = INVERSE_POWERS if n <= BLOCK_BYTES else _powers(pow(int(BASE), -1, 1 << 64), n)
-        edges = np.flatnonzero(np.diff(SOLID[block], prepend=False, append=False))
+        edges = np.flatnonzero(np.diff(solid[block], prepend=False, append=False))
         sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(BYTE_VALUES[block] * powers, out=sums[1:])
-        starts = edges[::2]
-        found.append(mixed((sums[edges[1::2]] - sums[starts]) * inverse[starts]))
-    return np.concatenate(found) if found else np.empty(0, np.uint64)
+        np.cumsum(values[block] * powers, out=sums[1:])
+        starts, ends = edges[::2], edges[1::2]
+        found.append((mixed((sums[ends] - sums[starts]) * inverse[starts]), starts + at, ends + at))
+        at += n
+    return tuple(np.concatenate(parts) for parts in zip(*found))
+
+
+def word_hashes(text) -> np.ndarray:
+    """One 64-bit hash per word of a UTF-8 buffer, in order."""
+    return hashed_words(text)[0]
+
+
+def rolled(words: np.ndarray, size: int) -> np.ndarray:
+    """A hash of every run of ``size`` consecutive words, at a cost that does not depend on ``size``."""
+    n = len(words)
+    if n < size:
+        return np.empty(0, np.uint64)
+    powers = POWERS[:n] if n <= BLOCK_BYTES else _powers(int(BASE), n)
+    inverse = INVERSE_POWERS if n <= BLOCK_BYTES else _powers(pow(int(BASE), -1, 1 << 64), n)
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum(words * powers, out=sums[1:])
+    return mixed((sums[size:] - sums[:n - size + 1]) * inverse[:n - size + 1])
 
 
 def chained(words: np.ndarray, size: int) -> np.ndarray:

@@ -139,5 +139,5 @@ def repeat_to_targets(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most:
     sizes = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
     copies = (document_copies(sizes, weights, most).groupBy(F.col("doc_id").alias("taken_id"))
               .agg(F.max("copies").alias("times_taken")).where("times_taken > 0"))
-    joined = docs.join(copies, docs["doc_id"].eqNullSafe(copies["taken_id"]))
-    return joined.select(*(docs[c] for c in docs.columns), F.explode(F.sequence(F.lit(1), "times_taken")).alias("copy")).drop("copy")
+    rows = docs.select(F.struct("*").alias("row")).join(copies, F.col("row.doc_id").eqNullSafe(F.col("taken_id")))
+    return rows.select("row", F.explode(F.sequence(F.lit(1), "times_taken"))).select("row.*")

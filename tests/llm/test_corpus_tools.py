@@ -14,13 +14,13 @@ from hypothesis import strategies as st
 
 import corpus_pipeline
 from shelfwatch.llm import (
-    chat_rotation, decontamination, language_id, line_chunks, near_duplicates, page_text, piecewise_fingerprint,
-    secret_scan, sharding, source_mixing,
+    chat_rotation, conversation_trie, decontamination, language_id, line_chunks, near_duplicates, page_text, phrases,
+    piecewise_fingerprint, repeated_passages, secret_scan, sharding, source_mixing,
 )
 
 DOC = "doc_id long, text string, lang string, source string, n_chars long"
 #: Columns that clash with names the operators use themselves.
-CLASHING = DOC + ", id long, words string, shard string, size long, hash string"
+CLASHING = DOC + ", id long, words string, size long, hash string, copy long, times_taken long, row string, keys string"
 ODD_TEXTS = [None, "", " \n\t ", "a", "12 34", "same words here again and again", "same words here again and again",
              "é ß \U0001F600 \x00 end", "word " * 60_000, "x" * 300_000]
 WORDS = [a + b for a in ("ba", "ce", "di", "fo", "gu", "ha", "le") for b in ("n", "r", "st", "m", "lk", "p", "ss", "t")]
@@ -42,6 +42,7 @@ OPERATORS = {
     "secrets": secret_scan.scan_secrets,
     "near duplicates": near_duplicates.near_duplicate_groups,
     "line chunks": line_chunks.drop_repeated_chunks,
+    "repeated passages": repeated_passages.drop_repeated_passages,
     "fingerprints": piecewise_fingerprint.compare_with_followers,
     "shards": sharding.assign_shards,
 }
@@ -57,13 +58,20 @@ def test_odd_and_empty_tables(spark, name):
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_stages_on_odd_and_empty_tables(spark, tmp_path, name, stage):
     spark.createDataFrame([(1, " ".join(made_up(1, 20))), (2, None)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
-    docs = docs_of(spark, ODD_TEXTS, DOC, source=[None, "a", "b"] + ["c"] * 7)
+    docs = docs_of(spark, ODD_TEXTS, CLASHING, source=[None, "a", "b"] + ["c"] * 7)
     kept = stage(spark, docs, str(tmp_path))
-    assert kept.columns[:5] == docs.columns
+    assert kept.columns[:len(docs.columns)] == docs.columns
     assert {r.doc_id for r in kept.select("doc_id").collect()} <= set(range(len(ODD_TEXTS)))
     assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0
 
 
+def test_one_row_of_every_group_stays(spark):
+    text, other = " ".join(made_up(1, 30)), " ".join(made_up(2, 30))
+    rows = [(1, text), (1, text), (2, text), (None, text), (1, other), (3, None), (3, None), (None, other + " x")]
+    kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, text), (1, other), (3, None), (3, None)], key=str)
+
+
 def test_near_duplicate_groups_equal_brute_force(spark):
     texts = []
     for group in range(12):
@@ -107,7 +115,8 @@ def test_random_strings_are_found_and_harmless_ones_are_not():
     # Invented strings, not credentials.
     random_looking = "q7Zk2mXv9RtLp4WsYb8Nc"
     assert [s[2] for s in secret_scan.find_secrets(f"see {random_looking} there")] == ["entropy_base64"]
-    for harmless in ("123e4567-e89b-12d3-a456-426614174000", "docs/how-to-install/the-package", "abcdefghijklmnopqrstuvwxyz"):
+    for harmless in ("123e4567-e89b-12d3-a456-426614174000", "docs/how-to-install/the-package", "abcdefghijklmnopqrstuvwxyz",
+                     "-".join(made_up(1, 200)) + "-2024-05-17", "/usr/" + "/".join(made_up(2, 200)) + "/2"):
         assert not secret_scan.find_secrets(harmless)
 
 
