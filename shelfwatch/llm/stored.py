@@ -7,16 +7,24 @@ from pyspark.sql import functions as F
 
 from shelfwatch.session import fresh_dir
 
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to a new folder below the shared checkpoint folder and read it back.
 
     Later steps then start from files that every executor can read, so a lost
     executor costs a task, not the whole lineage, and nothing is computed twice.
+    The shuffle files of the steps before are removed at once.
     """
-    path = fresh_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, fresh_dir(df.sparkSession, label)
+    before = spark.conf.get(CLEAN_UP)
+    spark.conf.set(CLEAN_UP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEAN_UP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def _lowest_neighbour(edges: DataFrame) -> DataFrame:
