@@ -4,8 +4,8 @@
    repeated window starts, it holds one whole block of the document it repeats.
 2. A rolling hash of the same length probes the index from every word of every document. Probes travel packed,
    about five bytes each, to the task that holds their part of the index.
-3. Hits are extended on both sides: every window around a hit, in the probing and in the indexed document, is
-   compared by a 128-bit hash with all others. Windows that a lower document has too join to maximal repeats.
+3. Hits are extended on both sides: every window around a hit, in the probing and in the indexed document, meets
+   its equals by a 128-bit hash. Windows that a lower document has too join to maximal repeats.
 """
 
 from __future__ import annotations
@@ -106,10 +106,14 @@ def _hits(docs: DataFrame, blocks: DataFrame, size: int, parts: int) -> DataFram
 
 
 def _windows(docs: DataFrame, size: int, window: int, parts: int) -> DataFrame:
-    """(doc_id, version, at, hash_1, hash_2) of every window that holds one of the row's ``keys``."""
+    """Every window that holds one of the row's ``keys``: hash_1, hash_2, doc_id, version, at.
+
+    Where a batch also has the window in a lower document, the question is settled: such places come together as
+    ``starts``, one row for each document, so a passage in very many documents travels about once a batch.
+    """
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
-            found = []
+            found = [(np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.uint64))]
             for text, keys in zip(batch.column(2), batch.column(3)):
                 words = _words(text)
                 hit = np.isin(_keys(rolled(words, size), parts), keys.values.to_numpy().view(np.uint64))
@@ -118,14 +122,52 @@ def _windows(docs: DataFrame, size: int, window: int, parts: int) -> DataFrame:
                 reach = window - size + 1
                 at = np.flatnonzero(before[reach:] > before[:-reach]) if len(hit) >= reach else np.empty(0, np.int64)
                 found.append((at, *(rolled(w, window)[at] for w in (words, mixed(words + np.uint64(1))))))
-            sizes = [len(at) for at, _, _ in found]
-            at, one, two = (np.concatenate(c) for c in zip(*found)) if found else [np.empty(0, np.int64)] * 3
-            yield pa.RecordBatch.from_arrays(
-                [*(pa.array(np.repeat(batch.column(i).to_numpy(), sizes)) for i in (0, 1)), pa.array(at.astype(np.int32)),
-                 pa.array(one.view(np.int64)), pa.array(two.view(np.int64))], ["doc_id", "version", "at", "hash_1", "hash_2"])
+            row = np.repeat(np.arange(len(found) - 1), [len(at) for at, _, _ in found[1:]])
+            at, one, two = (np.concatenate(c) for c in zip(*found))
+            ids, versions = (batch.column(i).to_numpy() for i in (0, 1))
+            order = np.lexsort((ids[row], two, one))
+            new = np.ones(len(order), bool)
+            new[1:] = (np.diff(one[order]) != 0) | (np.diff(two[order]) != 0)
+            lowest = ids[row[order[new]]][np.cumsum(new) - 1] if len(order) else ids[:0]
+            settled = np.zeros(len(order), bool)
+            settled[order] = ids[row[order]] > lowest
+            asked = ~settled
+            yield _window_rows(one[asked], two[asked], ids[row[asked]], versions[row[asked]], pa.array(at[asked].astype(np.int32)), None)
+            owners, first, counts = np.unique(row[settled], return_index=True, return_counts=True)
+            places = pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), pa.array(at[settled].astype(np.int32)))
+            yield _window_rows(one[settled][first], two[settled][first], ids[owners], versions[owners], None, places)
 
     return docs.select("doc_id", "version", "text", "keys").mapInArrow(
-        batches, "doc_id long, version long, at int, hash_1 long, hash_2 long")
+        batches, "hash_1 long, hash_2 long, doc_id long, version long, at int, starts array<int>")
+
+
+def _window_rows(one: np.ndarray, two: np.ndarray, ids: np.ndarray, versions: np.ndarray, at, starts) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(one.view(np.int64)), pa.array(two.view(np.int64)), pa.array(ids), pa.array(versions),
+         pa.nulls(len(one), pa.int32()) if at is None else at, pa.nulls(len(one), pa.list_(pa.int32())) if starts is None else starts],
+        ["hash_1", "hash_2", "doc_id", "version", "at", "starts"])
+
+
+def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(doc_id, version, at) of the windows that a lower document has too, from rows by hash and doc_id."""
+    last = None
+    for batch in batches:
+        settled = batch.filter(batch.column("starts").is_valid())
+        counts = settled.column("starts").value_lengths().to_numpy()
+        yield pa.RecordBatch.from_arrays(
+            [*(pa.array(np.repeat(settled.column(c).to_numpy(), counts)) for c in ("doc_id", "version")), settled.column("starts").flatten()],
+            ["doc_id", "version", "at"])
+        asked = batch.filter(batch.column("at").is_valid())
+        if not len(asked):
+            continue
+        one, two, ids = (asked.column(i).to_numpy() for i in range(3))
+        new = np.ones(len(asked), bool)
+        new[1:] = (one[1:] != one[:-1]) | (two[1:] != two[:-1])
+        lowest = ids[new]
+        if last and last[:2] == (one[0], two[0]):
+            lowest[0] = last[2]
+        last = one[-1], two[-1], lowest[-1]
+        yield asked.select(["doc_id", "version", "at"]).filter(pa.array(ids > lowest[np.cumsum(new) - 1]))
 
 
 def _cut(window: int):
@@ -165,11 +207,10 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     hits = stored(_hits(named, blocks, size, parts), "hits")
     touched = (hits.unionByName(blocks.join(hits.select("key").distinct(), "key").select("doc_id", "key"))
                .groupBy("doc_id").agg(F.collect_set("key").alias("keys")))
-    windows = stored(_windows(named.join(touched, "doc_id"), size, window, parts), "windows")
     hashes = ["hash_1", "hash_2"]
-    first = windows.groupBy(*hashes).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    repeated = (windows.join(first.drop("last"), hashes).where("doc_id > first")
-                .groupBy("doc_id", "version").agg(F.collect_set("at").alias("starts")))
+    windows = _windows(named.join(touched, "doc_id"), size, window, parts).repartition(*hashes).sortWithinPartitions(*hashes, "doc_id")
+    repeated = stored(windows.mapInArrow(_repeated, "doc_id long, version long, at int")
+                      .groupBy("doc_id", "version").agg(F.collect_set("at").alias("starts")), "repeated")
     return (docs.join(repeated, ["doc_id", "version"], "left").select("doc_id", "text", "starts")
             .mapInArrow(_cut(window), "doc_id long, text string, n_words long, n_removed long"))
 
