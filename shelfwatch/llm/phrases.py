@@ -28,6 +28,18 @@ BREAKING = ~outside(BREAKS)
 SHARDS = 10
 #: Bits of the set of frequent phrases: 16 for each phrase, at most 32 MB in all.
 BITS_PER_PHRASE, MOST_BITS = 16, 1 << 28
+#: Bytes of text whose phrases a task holds at once.
+HELD_BYTES = 1 << 23
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches with about ``HELD_BYTES`` of ``text`` each, or one longer text."""
+    for batch in batches:
+        sizes = np.cumsum([len(text.as_buffer()) for text in batch.column("text")])
+        edges = np.append(np.flatnonzero(np.diff(sizes // HELD_BYTES, prepend=0)), len(batch))
+        for start, end in zip(np.append(0, edges), edges):
+            if end > start:
+                yield batch.slice(start, end - start)
 
 
 def _phrases(text, seed: int, longest: int) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray, np.ndarray]:
@@ -82,7 +94,7 @@ def _mined(docs: DataFrame, longest: int, supports: list[int], frequent=None) ->
     """(key) of the phrases that reach their support in some shard: words and pairs, or with ``frequent`` longer ones."""
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = frequent and PhraseSet(frequent.value)
-        for batch in rows:
+        for batch in _slices(rows):
             found = [np.empty(0, np.uint64)]
             for seed, text in zip(batch.column(0).to_numpy().view(np.uint64), batch.column(1)):
                 keys, whole, _, _ = _phrases(text.as_buffer(), seed, longest if known else 2)
@@ -99,7 +111,7 @@ def _counted(docs: DataFrame, longest: int, frequent) -> DataFrame:
     """(lang, phrase, size, n): how often every candidate occurs; size 0 counts all words of the language."""
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = PhraseSet(frequent.value)
-        for batch in rows:
+        for batch in _slices(rows):
             texts, langs = [t.as_buffer().to_pybytes() for t in batch.column(1)], batch.column(2).to_pylist()
             keys, sources, firsts, lasts, sizes = ([] for _ in range(5))
             words: dict[str, int] = {}
