@@ -179,9 +179,11 @@ def _cut(window: int):
                 _, first, end = hashed_words(raw, EXACT)
                 depth = np.zeros(len(first) + 1, np.int64)
                 if starts.is_valid:
-                    at = starts.values.to_numpy()
-                    np.add.at(depth, at, 1)
-                    np.add.at(depth, at + window, -1)
+                    blocks, bits = (f.to_numpy() for f in starts.values.flatten())
+                    row, bit = np.nonzero(np.unpackbits(bits.view(np.uint8), bitorder="little").reshape(-1, 64))
+                    at = 64 * blocks[row] + bit
+                    depth[at] += 1
+                    depth[at + window] -= 1
                 kept = np.flatnonzero(np.cumsum(depth[:-1]) == 0)
                 out.append((b" ".join([raw[i:j] for i, j in zip(first[kept], end[kept])]).decode(), len(first), len(first) - len(kept)))
             columns = list(zip(*out)) or [()] * 3
@@ -209,8 +211,10 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                .groupBy("doc_id").agg(F.collect_set("key").alias("keys")))
     hashes = ["hash_1", "hash_2"]
     windows = _windows(named.join(touched, "doc_id"), size, window, parts).repartition(*hashes).sortWithinPartitions(*hashes, "doc_id")
-    repeated = stored(windows.mapInArrow(_repeated, "doc_id long, version long, at int")
-                      .groupBy("doc_id", "version").agg(F.collect_set("at").alias("starts")), "repeated")
+    # Starts are gathered as bits, 64 places in a number, which aggregate without keeping lists.
+    bits = (windows.mapInArrow(_repeated, "doc_id long, version long, at int").groupBy("doc_id", "version", F.expr("at div 64").alias("block"))
+            .agg(F.bit_or(F.expr("shiftleft(1L, at % 64)")).alias("bits")))
+    repeated = stored(bits.groupBy("doc_id", "version").agg(F.collect_list(F.struct("block", "bits")).alias("starts")), "repeated")
     return (docs.join(repeated, ["doc_id", "version"], "left").select("doc_id", "text", "starts")
             .mapInArrow(_cut(window), "doc_id long, text string, n_words long, n_removed long"))
 
