@@ -29,7 +29,7 @@ SHARDS = 10
 #: Bits of the set of frequent phrases: 16 for each phrase, at most 32 MB in all.
 BITS_PER_PHRASE, MOST_BITS = 16, 1 << 28
 #: Bytes of text whose phrases a task holds at once.
-HELD_BYTES = 1 << 23
+HELD_BYTES = 1 << 21
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
