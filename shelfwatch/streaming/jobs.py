@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -30,7 +30,7 @@ from shelfwatch.functions.ids import derived_id
 from shelfwatch.plans.ingest import IDENTITY_KEY, lots_from_receipts, receipt_movements, receipt_prechecks
 from shelfwatch.session import fresh_dir
 from shelfwatch.sources.tables import Tables
-from shelfwatch.streaming.sources import read_epochs, read_stream, write_epoch
+from shelfwatch.streaming.sources import ARRIVED, read_epochs, read_stream, sink_of, with_arrival, write_epoch
 
 
 
@@ -156,17 +156,21 @@ def stream_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 EE_OUT = T.StructType([T.StructField("batch_id", T.StringType()),
                        T.StructField("effective_expiry_date", T.DateType()),
-                       T.StructField("shortened", T.BooleanType())])
+                       T.StructField("shortened", T.BooleanType()),
+                       T.StructField("arrived", ARRIVED)])
 
 
 def run_stream_effective_expiry(spark: SparkSession, tables_dir: str, out_root: str, checkpoint: str,
                                 max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Effective expiry for each arriving lot via stateless stream-static joins."""
+    """Effective expiry for each arriving lot via stateless stream-static joins.
+
+    Every result carries when its lot arrived, so that the newest of several versions can be told.
+    """
     t = Tables(spark, tables_dir)
-    lots = read_stream(spark, tables_dir, "stock_lot", max_files)
+    lots = with_arrival(read_stream(spark, tables_dir, "stock_lot", max_files))
     ee = (with_effective_expiry(lots, t.product, t.drug_catalog)
           .select(F.col("id").alias("batch_id"), "effective_expiry_date",
-                  (F.col("effective_expiry_date") < F.col("expiry_date")).alias("shortened")))
+                  (F.col("effective_expiry_date") < F.col("expiry_date")).alias("shortened"), "arrived"))
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         write_epoch(batch, out_root, epoch_id)
@@ -175,9 +179,9 @@ def run_stream_effective_expiry(spark: SparkSession, tables_dir: str, out_root:
 
 
 def latest_per_key(df: DataFrame, key: str) -> DataFrame:
-    """The row from the latest micro-batch for each key (a re-sent key replaces older results)."""
-    cols = [c for c in df.columns if c not in (key, "epoch")]
-    return (df.groupBy(key).agg(F.max_by(F.struct(*cols), F.col("epoch")).alias("_v"))
+    """The row that arrived last for each key, by micro-batch, then by its place in the feed."""
+    cols = [c for c in df.columns if c not in (key, "epoch", "arrived")]
+    return (df.groupBy(key).agg(F.max_by(F.struct(*cols), F.struct("epoch", "arrived")).alias("_v"))
             .select(key, *[F.col("_v")[c].alias(c) for c in cols]))
 
 
@@ -199,6 +203,11 @@ ALERT_OUT = T.StructType([T.StructField("event_id", T.StringType()),
 ALERT_STATE = T.StructType([T.StructField("stored_event_id", T.StringType())])
 
 
+def _alert_key() -> Column:
+    return F.when(F.col("batch_id").isNull(), F.concat(F.lit("event\u0000"), F.col("event_id"))) \
+        .otherwise(F.concat_ws("\u0000", F.lit("pair"), F.col("alert_rule_id"), F.col("batch_id")))
+
+
 def _store_first(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Store the first event of a key, once: later events and replays of the key store nothing."""
     if state.exists:
@@ -211,23 +220,28 @@ def _store_first(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState)
 
 def run_stream_alert_dedup(spark: SparkSession, tables_dir: str, out_root: str, checkpoint: str,
                            max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Store each (rule, lot) alert once across micro-batches, restarts and replays.
+    """Store each (rule, lot) alert once across micro-batches, restarts, replays and new checkpoints.
 
     The de-duplication key is (rule, lot), or the event id for events without
-    a lot; keyed state remembers which keys are stored, so nothing is re-read
-    from the sink and no watermark can let an alert fire twice.
+    a lot. Keyed state remembers the keys that this checkpoint has stored, so
+    they are never looked up again, and no watermark can let an alert fire
+    twice. Keys that are new to it are looked up among the events that other
+    checkpoints have stored in the same sink.
     """
     events = read_stream(spark, tables_dir, "alert_event", max_files).select(
         F.col("id").alias("event_id"), "alert_rule_id", "batch_id", "fired_at")
-    key = F.when(F.col("batch_id").isNull(), F.concat(F.lit("event\u0000"), F.col("event_id"))) \
-        .otherwise(F.concat_ws("\u0000", F.lit("pair"), F.col("alert_rule_id"), F.col("batch_id")))
-    stored = events.withColumn("_key", key).groupBy("_key").applyInPandasWithState(
+    first = events.withColumn("_key", _alert_key()).groupBy("_key").applyInPandasWithState(
         _store_first, ALERT_OUT, ALERT_STATE, "append", GroupStateTimeout.NoTimeout)
+    own, others = sink_of(spark, out_root, checkpoint)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        write_epoch(batch, out_root, epoch_id)
+        if others:
+            known = (batch.sparkSession.read.option("recursiveFileLookup", "true").schema(ALERT_OUT).parquet(*others)
+                     .select(_alert_key().alias("_key")))
+            batch = batch.withColumn("_key", _alert_key()).join(known, "_key", "left_anti").select(*ALERT_OUT.names)
+        write_epoch(batch, own, epoch_id)
 
-    return _start(stored, checkpoint, available_now, handle)
+    return _start(first, checkpoint, available_now, handle)
 
 
 def stream_alert_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -384,7 +398,7 @@ LOT_VERSION_STATE = T.StructType([T.StructField("organization_id", T.StringType(
 
 def _retract_and_add(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Signed per-tenant deltas for one lot: retract its stored version, add the newest one."""
-    newest = pd.concat(list(chunks), ignore_index=True).iloc[-1]
+    newest = pd.concat(list(chunks), ignore_index=True).sort_values(["modified", "file", "row"]).iloc[-1]
     rows = []
     if state.exists:
         org, counted, units = state.get
@@ -404,8 +418,8 @@ def run_stream_stock_totals(spark: SparkSession, tables_dir: str, out_root: str,
     retracts it and adds the new one. Batches write signed per-tenant deltas,
     and the totals are their sums.
     """
-    lots = (read_stream(spark, tables_dir, "stock_lot", max_files)
-            .select("id", "organization_id", F.coalesce(live_active_lot(), F.lit(False)).alias("counted"),
+    lots = (with_arrival(read_stream(spark, tables_dir, "stock_lot", max_files))
+            .select("id", "organization_id", "arrived.*", F.coalesce(live_active_lot(), F.lit(False)).alias("counted"),
                     F.coalesce(F.col("quantity_on_hand"), F.lit(0).cast("long")).alias("units")))
     deltas = lots.groupBy("id").applyInPandasWithState(
         _retract_and_add, TOTALS_DELTA, LOT_VERSION_STATE, "append", GroupStateTimeout.NoTimeout)

@@ -9,6 +9,7 @@ with the query checkpoint gives exactly-once effects.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,32 @@ def read_stream(spark: SparkSession, tables_dir: str, name: str, max_files: int
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
 
+#: Place of a row in a feed of files: later files beat earlier ones, and later rows of a file earlier ones.
+ARRIVED = T.StructType([T.StructField("modified", T.TimestampType()), T.StructField("file", T.StringType()),
+                        T.StructField("row", T.LongType())])
+
+
+def with_arrival(stream: DataFrame) -> DataFrame:
+    """A file stream with ``arrived``, which orders its rows whatever tasks read them."""
+    return stream.withColumn("arrived", F.struct(F.col("_metadata.file_modification_time").alias("modified"),
+                                                 F.col("_metadata.file_path").alias("file"),
+                                                 F.col("_metadata.row_index").alias("row")))
+
+
+def sink_of(spark: SparkSession, root: str, checkpoint: str) -> tuple[str, list[str]]:
+    """The folder below ``root`` that the stream with this checkpoint writes to, and those of all other streams.
+
+    The folder's name is kept in the checkpoint, so a restarted stream goes on in its own folder and a new
+    checkpoint never overwrites what an older one has stored.
+    """
+    note = os.path.join(checkpoint, "sink")
+    name = fs.read_text(spark, note)
+    if not name:
+        name = f"stream-{uuid.uuid4().hex}"
+        fs.write_text_atomically(spark, note, name)
+    return os.path.join(root, name), [os.path.join(root, c) for c in fs.children(spark, root) if c != name]
+
+
 def epoch_path(root: str, epoch_id: int) -> str:
     return os.path.join(root, f"batch-{epoch_id:012d}")
 

@@ -149,3 +149,29 @@ def test_stream_receipts_across_restart_and_resubmits(spark, sf0001, scratch):
     assert spark_rows(got, cols) == spark_rows(ingest.receive_stock(spark, sf0001), cols)
     lots = spark.read.option("recursiveFileLookup", "true").parquet(os.path.join(out, "lots"))
     assert lots.count() == lots.select("id").distinct().count() == got.where("verdict = 'accepted'").count()
+
+
+def test_newest_version_of_a_lot_wins_within_a_micro_batch(spark, sf0001, scratch):
+    """The newer file is much larger, so its rows are read before those of the older one."""
+    tables, feed = os.path.join(scratch, "tables"), os.path.join(scratch, "tables", "stock_lot.parquet")
+    _split_feed(spark, sf0001, tables, "stock_lot", "received_at", 2)
+    lots = read_table(spark, sf0001, "stock_lot").where("deleted_at is null and status = 'active'")
+    for name, rows in (("old", lots.limit(5).withColumn("quantity_on_hand", F.lit(7_000).cast("long"))
+                        .withColumn("expiry_date", F.lit("2020-01-01").cast("date"))), ("new", lots)):
+        rows.coalesce(1).write.parquet(os.path.join(scratch, name))
+        _publish(os.path.join(scratch, name), feed, {"old": 5, "new": 2}[name])
+        time.sleep(1.1)
+    cols = ["organization_id", "active_lots", "units_on_hand"]
+    assert spark_rows(jobs.stream_stock_totals(spark, tables), cols) == spark_rows(stock_reports.stock_totals_of(lots), cols)
+    got = {r.batch_id: r.effective_expiry_date for r in jobs.stream_effective_expiry(spark, tables).collect()}
+    want = {r.batch_id: r.effective_expiry_date for r in stock_reports.effective_expiry_report(spark, sf0001).collect()}
+    assert got == {k: v for k, v in want.items() if k in got} and len(got) == lots.count()
+
+
+def test_new_checkpoint_over_an_existing_sink_stores_nothing_twice(spark, sf0001, scratch):
+    out = os.path.join(scratch, "out")
+    for checkpoint in ("first", "second"):
+        jobs.run_stream_alert_dedup(spark, sf0001, out, os.path.join(scratch, checkpoint)).awaitTermination()
+    stored = read_epochs(spark, out, jobs.ALERT_OUT).select("event_id")
+    kept = quality.dedupe_alerts(spark, sf0001).where("verdict = 'kept'").select("event_id")
+    assert spark_rows(stored, ["event_id"]) == spark_rows(kept, ["event_id"])
