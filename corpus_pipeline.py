@@ -15,7 +15,7 @@ from shelfwatch.llm.language_id import keep_known_languages
 from shelfwatch.llm.near_duplicates import drop_near_duplicates
 from shelfwatch.llm.sharding import assign_shards
 from shelfwatch.llm.source_mixing import repeat_to_targets
-from shelfwatch.llm.stored import stored
+from shelfwatch.operators.components import stored
 from shelfwatch.sources.tables import table_path
 
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.stored import stored
+from shelfwatch.operators.components import stored
 
 NODE = ["depth", "key_1", "key_2"]
 #: Messages that the queue of one task keeps in memory, about 100 MB.

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.stored import stored
+from shelfwatch.operators.components import stored
 from shelfwatch.sources.tables import table_path
 
 #: 1 marks the words a seed reads, 0 those it ignores; then the fewest and most words of the items it serves.

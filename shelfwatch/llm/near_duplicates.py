@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.llm.shingles import sequence_key, shingle_set, word_hashes
 from shelfwatch.llm.signatures import band_keys, signature
-from shelfwatch.llm.stored import components, stored
+from shelfwatch.operators.components import components, stored
 from shelfwatch.sources.tables import table_path
 
 BANDS = 24

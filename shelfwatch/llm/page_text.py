@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.stored import components, stored
+from shelfwatch.operators.components import components, stored
 from shelfwatch.llm.texts import describe_texts
 from shelfwatch.sources.tables import table_path
 

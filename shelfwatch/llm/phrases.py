@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.shingles import BYTE_VALUES, chained, hashed_words, mixed, outside
-from shelfwatch.llm.stored import stored
+from shelfwatch.operators.components import stored
 from shelfwatch.sources.tables import table_path
 
 BREAKS = b".,;:!?\n\x0b\x0c\r"

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.shingles import mixed
-from shelfwatch.llm.stored import stored
+from shelfwatch.operators.components import stored
 from shelfwatch.sources.tables import table_path
 
 LETTERS = np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", np.uint8)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.shingles import byte_values, hashed_words, mixed, rolled
-from shelfwatch.llm.stored import stored
+from shelfwatch.operators.components import stored
 from shelfwatch.sources.tables import table_path
 
 WINDOW = 50

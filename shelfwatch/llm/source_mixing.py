@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.stored import stored
+from shelfwatch.operators.components import stored
 from shelfwatch.sources.tables import table_path
 
 WEIGHTS = (5, 2, 1)
