@@ -97,6 +97,13 @@ SCHEMAS: dict[str, T.StructType] = {
         ("affected_batch_numbers", STRS), ("affected_expiry_from", D),
         ("affected_expiry_to", D), ("status", S), ("issued_at", TS), ("closed_at", TS),
     ),
+    "scan": _schema(
+        ("id", S), ("organization_id", S), ("location_id", S), ("provider", S), ("model", S),
+        ("extracted_drug_name", S), ("extracted_expiry_date", D), ("extracted_batch_number", S),
+        ("confidence", S), ("status", S), ("corrected_fields", S), ("reviewed_by", S),
+        ("reviewed_at", TS), ("created_batch_id", S), ("input_tokens", I), ("output_tokens", I),
+        ("latency_ms", I), ("created_at", TS),
+    ),
 }
 
 
