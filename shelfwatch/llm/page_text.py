@@ -24,6 +24,9 @@ from shelfwatch.sources.tables import table_path
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo cite code data dfn em font i kbd mark q s samp small span strong sub sup time u var wbr".split())
 CLUTTER_TAGS = frozenset("head script style noscript template nav footer aside button select textarea iframe svg object menu dialog".split())
+#: Start tags that end an open paragraph.
+ENDS_PARAGRAPH = frozenset("""address article aside blockquote details dialog div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6
+    header hr main menu nav ol p pre section table ul""".split())
 #: Words in a class, id or role that mark a block as clutter wherever it stands. Such a block, like a form, can also
 #: be the frame of the whole page, so an article or main element inside it counts.
 CLUTTER_NAMES = frozenset("""ad ads advert adverts advertisement sponsored promo banner cookie cookies consent notice popup modal
@@ -46,11 +49,14 @@ class PageReader(HTMLParser):
     def _region(self, tag: str, attrs: list[tuple[str, str | None]]) -> tuple[str, int]:
         around, frames = self.open[-1][1] if self.open else ("open", 0)
         named = dict(attrs)
-        names = set(re.findall(r"[a-z]+", " ".join(named.get(k) or "" for k in ("class", "id", "role")).lower()))
+        names = [re.findall(r"[a-z]+", name) for k in ("class", "id", "role") for name in (named.get(k) or "").lower().split()]
+        # In running text a clutter word can be part of a name by chance: there the whole name of a block must be clutter.
+        inside = around in ("article", "main")
+        cluttered = any((all if inside else any)(w in CLUTTER_NAMES for w in words) for words in names if words) and not (inside and tag in INLINE)
         if around == "clutter" or tag in CLUTTER_TAGS or (tag == "header" and around in ("open", "frame")):
             return "clutter", frames
         main = tag == "main" or named.get("role") == "main"
-        if tag == "form" or tag not in ("html", "body", "article") and not main and names & CLUTTER_NAMES:
+        if tag == "form" or tag not in ("html", "body", "article") and not main and cluttered:
             return "frame", frames + 1
         if tag == "article" or around == "article":
             return "article", frames
@@ -59,7 +65,7 @@ class PageReader(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self._write("\0")
-            if self.open and self.open[-1][0] == "p" or tag == "li" and self.open and self.open[-1][0] == "li":
+            if self.open and (self.open[-1][0] == "p" and tag in ENDS_PARAGRAPH or self.open[-1][0] == tag == "li"):
                 self.open.pop()
         region = self._region(tag, attrs)
         if region[0] in ("article", "main"):

@@ -153,6 +153,15 @@ def test_pages_without_an_article_lose_what_the_host_repeats(spark):
     assert texts == {**{i: " ".join(made_up(i, 12)) + " & more" for i in range(3)}, 3: "Title Body text", 4: ""}
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<p>The text</p><p class='advert'>Buy<br>now <img src='x'>cheap</p><p>goes on", "The text goes on"),
+    ("<p>See <span class='comment'>this</span> remark</p><div class='notice-board'>and the board</div>", "See this remark and the board"),
+    ("<p>The text</p><div class='comments'>First!</div><div class='related-comments'>Second!</div>", "The text"),
+])
+def test_clutter_inside_articles(page, text):
+    assert page_text.read_page(f"<article>{page}</article>")[0] == text
+
+
 @pytest.mark.parametrize("page", [
     "<div class='layout has-sidebar'><article>The text</article><div class='sidebar'>old</div></div>",
     "<form><nav>menu</nav><div id='menu-page'><main>The <b>text</b></main></div><input></form>",
@@ -209,6 +218,12 @@ def test_short_repeated_passages_go_whole(spark):
     assert [(rows[i].chunks_removed, rows[i].lines_removed) for i in range(1, 6)] == [(1, n) for n in (2, 3, 4, 6, 10)]
 
 
+def test_closing_braces_of_unrelated_programs_stay(spark):
+    texts = [f"def {a}:\n    if {a} {{\n        go({a})\n    }}\n}}\n\n{a} done" for a in made_up(3, 4)]
+    rows = {r.doc_id: r.text for r in line_chunks.drop_repeated_chunks(docs_of(spark, texts)).collect()}
+    assert rows == dict(enumerate(texts))
+
+
 def test_edited_texts_stay_alike(spark):
     texts = [" ".join(made_up(i, 400)) for i in range(6)] + [" ".join(made_up(0, 400))]
     rows = {r.doc_id: r for r in piecewise_fingerprint.compare_with_followers(docs_of(spark, texts)).collect()}
