@@ -58,3 +58,12 @@ def filter_lots(lots: DataFrame, location_id: str | None = None, product_id: str
         if value is not None:
             lots = lots.where(F.col(column) == F.lit(value))
     return lots
+
+
+def may_expire_by(limit: Column) -> Column:
+    """Holds for every lot whose effective expiry can be ``limit`` or earlier, from columns of the lot alone.
+
+    Only opening a lot brings its printed date forward, so this filter reaches the scan ahead of the joins that
+    the exact date needs.
+    """
+    return (F.col("expiry_date") <= limit) | F.col("opened_at").isNotNull()

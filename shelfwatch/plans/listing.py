@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.dates import DEFAULT_AS_OF, date_lit
-from shelfwatch.functions.predicates import filter_lots, live, live_active_lot, live_rows
+from shelfwatch.functions.predicates import filter_lots, live, live_active_lot, live_rows, may_expire_by
 from shelfwatch.functions.text import contains_ci
 from shelfwatch.operators.lots import with_effective_expiry
 from shelfwatch.plans.stock_reports import product_rollup_of
@@ -39,8 +39,9 @@ def expiry_scan(spark: SparkSession, tables_dir: str, days: int = 90, k: int = 5
                 as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Per tenant, the k live active lots expiring first within the horizon (FEFO)."""
     t = Tables(spark, tables_dir)
-    lots = with_effective_expiry(t.stock_lot.where(live_active_lot()), t.product, t.drug_catalog)
-    return (lots.where(F.col("effective_expiry_date") <= F.date_add(date_lit(as_of), days))
+    limit = date_lit(as_of + dt.timedelta(days=days))
+    lots = with_effective_expiry(t.stock_lot.where(live_active_lot() & may_expire_by(limit)), t.product, t.drug_catalog)
+    return (lots.where(F.col("effective_expiry_date") <= limit)
             .withColumn("position", F.row_number().over(_fefo_window()))
             .where(F.col("position") <= k)
             .select("organization_id", "position", F.col("id").alias("batch_id"), "effective_expiry_date"))

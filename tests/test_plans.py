@@ -54,3 +54,9 @@ def test_filters_reach_the_movement_scan_before_copies_are_dropped(spark, sf0001
             assert scans and all("LessThan(quantity_delta,0)" in line for line in scans)
     finally:
         spark.conf.set(length, usual)
+
+
+def test_expiry_filters_reach_the_lot_scan(spark, sf0001):
+    for query in (listing.expiry_scan, stock_reports.expiring_within):
+        plan = query(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+        assert any("PushedFilters" in line and "LessThanOrEqual(expiry_date" in line for line in plan.split("\n"))
