@@ -30,6 +30,8 @@ SHARDS = 10
 BITS_PER_PHRASE, MOST_BITS = 16, 1 << 28
 #: Bytes of text whose phrases a task holds at once.
 HELD_BYTES = 1 << 21
+#: Different phrases that a task counts before it passes them on.
+HELD_PHRASES = 200_000
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,27 +113,40 @@ def _counted(docs: DataFrame, longest: int, frequent) -> DataFrame:
     """(lang, phrase, size, n): how often every candidate occurs; size 0 counts all words of the language."""
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = PhraseSet(frequent.value)
+        counts: dict[int, int] = {}
+        phrases: dict[int, tuple[str, str, int]] = {}
+        words: dict[str, int] = {}
+
+        def counted() -> pa.RecordBatch:
+            out = [(*phrases[key], n) for key, n in counts.items()] + [(lang, "", 0, n) for lang, n in words.items()]
+            for held in (counts, phrases, words):
+                held.clear()
+            return pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(list(zip(*out)) or [()] * 4, (pa.string(), pa.string(), pa.int32(), pa.int64()))],
+                ["lang", "phrase", "size", "n"])
+
         for batch in _slices(rows):
-            texts, langs = [t.as_buffer().to_pybytes() for t in batch.column(1)], batch.column(2).to_pylist()
-            keys, sources, firsts, lasts, sizes = ([] for _ in range(5))
-            words: dict[str, int] = {}
+            texts, langs = [t.as_buffer() for t in batch.column(1)], batch.column(2).to_pylist()
+            columns: tuple[list, ...] = ([], [], [], [], [])
             for i, (seed, text) in enumerate(zip(batch.column(0).to_numpy().view(np.uint64), texts)):
-                found, whole, starts, ends = _phrases(text, seed, longest)
+                keys, whole, starts, ends = _phrases(text, seed, longest)
                 words[langs[i]] = words.get(langs[i], 0) + len(starts)
-                for n, (k, w) in enumerate(zip(found, whole), 1):
+                for size, (k, w) in enumerate(zip(keys, whole), 1):
                     at = np.flatnonzero(w & known.holds(k))
-                    for column, values in ((keys, k[at]), (sources, np.full(len(at), i)), (firsts, starts[at]),
-                                           (lasts, ends[at + n - 1]), (sizes, np.full(len(at), n))):
+                    for column, values in zip(columns, (k[at], np.full(len(at), i), starts[at], ends[at + size - 1], np.full(len(at), size))):
                         column.append(values)
-            out = [(lang, "", 0, n) for lang, n in words.items()]
-            if keys:
-                keys, *places = (np.concatenate(c) for c in (keys, sources, firsts, lasts, sizes))
-                _, one, counts = np.unique(keys, return_index=True, return_counts=True)
-                out += [(langs[i], b" ".join(texts[i][a:b].lower().split()).decode(), size, n)
-                        for i, a, b, size, n in zip(*(p[one].tolist() for p in places), counts.tolist())]
-            columns = list(zip(*out)) or [()] * 4
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.int32(), pa.int64()))],
-                                             ["lang", "phrase", "size", "n"])
+            if columns[0]:
+                keys, *places = (np.concatenate(c) for c in columns)
+                keys, one, found = np.unique(keys, return_index=True, return_counts=True)
+                for key, n, i, start, end, size in zip(keys.tolist(), found.tolist(), *(p[one].tolist() for p in places)):
+                    if key in counts:
+                        counts[key] += n
+                    else:
+                        counts[key] = n
+                        phrases[key] = langs[i], b" ".join(texts[i][start:end].to_pybytes().lower().split()).decode(), size
+            if len(counts) > HELD_PHRASES:
+                yield counted()
+        yield counted()
 
     return (docs.select("seed", "text", "lang").mapInArrow(batches, "lang string, phrase string, size int, n long")
             .groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")))
