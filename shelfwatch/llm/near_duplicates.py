@@ -212,10 +212,15 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     The row with the lowest doc_id stays, one without a doc_id only if no other has one. Different texts with the same
     doc_id are different documents. Rows without words are in no group and all stay.
     """
-    own = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("version"))
-    rows = docs.select(own.alias("id"), F.struct("*").alias("row"))
-    groups = near_duplicate_groups(docs.select(own.alias("doc_id"), "text"), words, percent)
-    decided = stored(groups.where("n_shingles > 0").groupBy(F.col("doc_id").alias("id"))
-                     .agg(F.max("kept").alias("kept"), F.count("*").alias("n")).where("not kept or n > 1"), "decided")
-    repeated = rows.join(decided.where("kept").select("id"), "id", "left_semi").dropDuplicates(["id"])
-    return rows.join(decided, "id", "left_anti").unionByName(repeated).select("row.*")
+    unclear = docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1 or doc_id is null").select(F.col("doc_id").alias("unclear"))
+    if unclear.isEmpty():
+        groups = near_duplicate_groups(docs, words, percent)
+        dropped = stored(groups.where("not kept").select(F.col("doc_id").alias("dropped_id")).distinct(), "dropped")
+        return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
+    # Rows that share a doc_id get ids of their own from their text: below all others, or above them without a doc_id.
+    own = F.shiftright(F.xxhash64("doc_id", "text"), 2)
+    number = (F.when(F.col("doc_id").isNull(), own + (1 << 62)).when(F.col("unclear").isNotNull(), own - (1 << 62)).otherwise(F.col("doc_id")))
+    has_words = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    rows = docs.where(has_words).select("doc_id", "text", F.struct("*").alias("row")).join(unclear, F.col("doc_id") == F.col("unclear"), "left")
+    single = stored(rows.select(number.alias("doc_id"), "text", "row").dropDuplicates(["doc_id"]), "numbered")
+    return drop_near_duplicates(single, words, percent).select("row.*").unionByName(docs.where(~has_words))
