@@ -52,10 +52,8 @@ def alert_rule_rules() -> list[tuple[str, Column]]:
 
 
 def checked(df: DataFrame, table: str, rules: list[tuple[str, Column]]) -> DataFrame:
-    """Distinct rows of one table with ``table_name`` and their ``violations``."""
-    return (distinct_by_id(df)
-            .withColumn("table_name", F.lit(table))
-            .withColumn("violations", _violations(rules)))
+    """Rows of one table with ``table_name`` and their ``violations``."""
+    return df.withColumn("table_name", F.lit(table)).withColumn("violations", _violations(rules))
 
 
 def check_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,7 +64,8 @@ def check_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
              checked(t.alert_rule, "alert_rule", alert_rule_rules())]
     out = None
     for p in parts:
-        p = p.where(F.size("violations") > 0).select("table_name", F.col("id").alias("row_id"), "violations")
+        # Only rows that break a rule are shuffled to drop their copies.
+        p = distinct_by_id(p.where(F.size("violations") > 0).select("table_name", F.col("id").alias("row_id"), "violations"), "row_id")
         out = p if out is None else out.unionByName(p)
     return out
 
@@ -233,7 +232,7 @@ def write_checked_rows(spark: SparkSession, tables_dir: str, out_root: str) -> d
     paths = {}
     for table, rules in (("stock_lot", lot_rules()), ("stock_movement", movement_rules()),
                          ("alert_rule", alert_rule_rules())):
-        c = checked(getattr(t, table), table, rules).drop("table_name").persist()
+        c = distinct_by_id(checked(getattr(t, table), table, rules)).drop("table_name").persist()
         ok, bad = os.path.join(out_root, "accepted", table), os.path.join(out_root, "quarantine", table)
         c.where(F.size("violations") == 0).drop("violations").write.parquet(ok)
         c.where(F.size("violations") > 0).write.parquet(bad)
