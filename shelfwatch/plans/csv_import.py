@@ -1,12 +1,9 @@
 """Staging of CSV stock-receipt uploads for review before they are committed.
 
-Files are read as text, so large files split across tasks like any other
-input. Exact line numbers come from the file blocks Spark reads: rows are
-counted per (file, block), block offsets are a running sum over each file's
-blocks (one row per input split), and a row's number is its block offset plus
-its place in the block. No file is gathered into one task.
+Records keep line breaks inside quotes and carry the exact number of their first
+line, however a file is split among tasks.
 
-Each data line is parsed with the file's header into raw text per column,
+Each record is parsed with the file's header into raw text per column,
 mapped onto receipt fields, normalised (expiry label, integers, currency,
 references) and given per-field errors. A file whose content fingerprint
 equals an earlier file of the same tenant is flagged as a repeat.
@@ -16,42 +13,32 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shelfwatch.functions.expiry import parse_expiry_label
+from shelfwatch.operators.components import stored
+from shelfwatch.sources.csv_records import csv_records
 
 RECEIPT_FIELDS = ("product_id", "location_id", "supplier_id", "batch_number", "expiry_label",
                   "manufactured_date", "quantity", "unit_cost_minor", "currency", "notes")
 
 
-def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of every file under ``path`` with (file, line_number), numbered from 1."""
-    raw = (spark.read.option("recursiveFileLookup", "true").text(path)
-           .select("value", F.col("_metadata.file_path").alias("file"),
-                   F.col("_metadata.file_block_start").alias("block"),
-                   F.col("_metadata.file_modification_time").alias("modified_at"),
-                   F.monotonically_increasing_id().alias("_rid")))
-    blocks = raw.groupBy("file", "block").agg(F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_first"))
-    per_file = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(per_file), F.lit(0).cast("long")))
-    return (raw.join(blocks.select("file", "block", "_first", "_offset"), ["file", "block"])
-            .select("file", "modified_at", "value",
-                    (F.col("_offset") + F.col("_rid") - F.col("_first") + 1).alias("line_number")))
-
-
 def _widest_header(lines: DataFrame) -> int:
     """The most columns any file can have: one more than the commas of its header."""
     commas = F.length("value") - F.length(F.replace("value", F.lit(","), F.lit("")))
     return 1 + (lines.where(F.col("line_number") == 1).agg(F.max(commas)).first()[0] or 0)
 
 
+#: A quote inside quotes is doubled.
+CSV_OPTIONS = {"escape": '"'}
+
+
 def _csv_schema(width: int) -> str:
     return ", ".join(f"c{i} string" for i in range(width))
 
 
 def _header_index(lines: DataFrame, width: int) -> DataFrame:
     header = lines.where(F.col("line_number") == 1).select(
-        "file", F.from_csv("value", _csv_schema(width)).alias("_h"))
+        "file", F.from_csv("value", _csv_schema(width), CSV_OPTIONS).alias("_h"))
     names = F.array(*[F.col("_h")[f"c{i}"] for i in range(width)])
     return header.select("file", F.transform(names, lambda x: F.coalesce(F.trim(x), F.lit(""))).alias("_columns"))
 
@@ -68,7 +55,7 @@ def stage_csv_upload(spark: SparkSession, path: str, mapping: dict[str, str], pr
     The tenant of a file is the name of its parent folder unless
     ``tenant_of_file`` (an expression over ``file``) says otherwise.
     """
-    lines = numbered_lines(spark, path)
+    lines = stored(csv_records(spark, path), "csv-records")
     width = _widest_header(lines)
     tenant = tenant_of_file if tenant_of_file is not None else F.regexp_extract("file", r"/([^/]+)/[^/]+$", 1)
     fingerprints = (lines.groupBy("file", "modified_at")
@@ -81,7 +68,7 @@ def stage_csv_upload(spark: SparkSession, path: str, mapping: dict[str, str], pr
                     .select("file", "organization_id", "fingerprint", "repeat_of"))
     data = (lines.where((F.col("line_number") > 1) & (F.trim("value") != ""))
             .join(_header_index(lines, width), "file")
-            .withColumn("_cells", F.from_csv("value", _csv_schema(width))))
+            .withColumn("_cells", F.from_csv("value", _csv_schema(width), CSV_OPTIONS)))
     cells = F.array(*[F.col("_cells")[f"c{i}"] for i in range(width)])
 
     def cell(name: str) -> Column:
@@ -109,12 +96,13 @@ def stage_csv_upload(spark: SparkSession, path: str, mapping: dict[str, str], pr
                                      F.lit(message).alias("message")))
 
     errors = F.array_compact(F.array(
+        err(F.col("unclosed"), "record", "unclosed_quote", "a quote opened here or above is never closed"),
         err(F.col("_r_product_id").isNull(), "product_id", "missing_field", "product is required"),
         err(F.col("_r_product_id").isNotNull() & F.col("_pid").isNull(), "product_id", "invalid_reference",
             "no such product in this organization"),
         err(F.col("_r_location_id").isNotNull() & F.col("_oid").isNull(), "location_id", "invalid_reference",
             "no such outlet in this organization"),
-        err(expiry.isNull(), "expiry_label", "invalid_expiry", "expiry must be YYYY-MM-DD or YYYY-MM"),
+        err(expiry.isNull(), "expiry_label", "invalid_expiry", "give the expiry as year-month-day, or as year-month"),
         err(qty.isNull() | (qty < 1), "quantity", "invalid_field", "quantity must be a whole number of at least 1"),
         err(F.col("_r_unit_cost_minor").isNotNull() & (cost.isNull() | (cost < 0)), "unit_cost_minor",
             "invalid_field", "cost must be a whole number of at least 0"),
@@ -143,3 +131,11 @@ def upload_summary(staged: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.count(F.when(F.col("status") == "valid", F.lit(1))).alias("valid"),
                  F.count(F.when(F.col("status") == "invalid", F.lit(1))).alias("invalid")))
+
+
+def import_uploads(spark: SparkSession, path: str, mapping: dict[str, str], product: DataFrame, outlet: DataFrame,
+                   tenant_of_file: Column | None = None) -> DataFrame:
+    """The staged rows of every upload, each with its file's counts of rows: ``file_rows``, ``file_valid``, ``file_invalid``."""
+    staged = stored(stage_csv_upload(spark, path, mapping, product, outlet, tenant_of_file), "staged-rows")
+    counts = upload_summary(staged).select("file", *(F.col(c).alias(f"file_{c}") for c in ("rows", "valid", "invalid")))
+    return staged.join(counts, "file").select(*staged.columns, "file_rows", "file_valid", "file_invalid")
