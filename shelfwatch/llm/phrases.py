@@ -2,8 +2,9 @@
 
 A phrase that is frequent in the whole corpus is, in at least one shard, as frequent as that shard's share of the
 corpus asks. So every shard is mined completely at its lowered support, level by level: single words and pairs
-first, then longer phrases, all of whose pairs were frequent. The phrases found in any shard are the candidates,
-and one more pass over all texts counts exactly these.
+first, then longer phrases, all of whose pairs were frequent. The phrases found in any shard are the candidates.
+All of them are counted over all texts by their hashes, which are small, and those with enough occurrences once more
+by their words, so that phrases with equal hashes stay apart.
 
 Between passes the frequent phrases travel as a bit set of fixed size. Where it is full, it lets through more than
 it should, which costs time but changes no count.
@@ -11,7 +12,7 @@ it should, which costs time but changes no count.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -80,6 +81,14 @@ def _phrase_set(keys: DataFrame) -> bytes:
     return bytes(bits)
 
 
+def _all_phrases(keys: list[np.ndarray], whole: list[np.ndarray], known: None) -> list[np.ndarray]:
+    return [k[w] for k, w in zip(keys, whole)]
+
+
+def _members(keys: list[np.ndarray], whole: list[np.ndarray], known: PhraseSet) -> list[np.ndarray]:
+    return [k[w & known.holds(k)] for k, w in zip(keys, whole)]
+
+
 def _long_enough(keys: list[np.ndarray], whole: list[np.ndarray], frequent: PhraseSet) -> list[np.ndarray]:
     """Keys of the phrases of three and more words all of whose pairs are frequent."""
     if len(keys) < 3:
@@ -92,25 +101,30 @@ def _long_enough(keys: list[np.ndarray], whole: list[np.ndarray], frequent: Phra
     return found
 
 
-def _mined(docs: DataFrame, longest: int, supports: list[int], frequent=None) -> DataFrame:
-    """(key) of the phrases that reach their support in some shard: words and pairs, or with ``frequent`` longer ones."""
+def _occurrences(docs: DataFrame, longest: int, chosen: Callable, known=None) -> DataFrame:
+    """(key, n): the phrases that ``chosen`` picks from every text, summed up within a task's batches only."""
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = frequent and PhraseSet(frequent.value)
+        members = known and PhraseSet(known.value)
         for batch in _slices(rows):
             found = [np.empty(0, np.uint64)]
             for seed, text in zip(batch.column(0).to_numpy().view(np.uint64), batch.column(1)):
-                keys, whole, _, _ = _phrases(text.as_buffer(), seed, longest if known else 2)
-                found += _long_enough(keys, whole, known) if known else [k[w] for k, w in zip(keys, whole)]
+                keys, whole, _, _ = _phrases(text.as_buffer(), seed, longest)
+                found += chosen(keys, whole, members)
             keys, counts = np.unique(np.concatenate(found), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "n"])
 
+    return docs.select("seed", "text").mapInArrow(batches, "key long, n long")
+
+
+def _mined(occurrences: DataFrame, supports: list[int]) -> DataFrame:
+    """(key) of the phrases that reach their support in some shard."""
     shard = F.spark_partition_id() % len(supports)
-    counted = docs.select("seed", "text").mapInArrow(batches, "key long, n long").groupBy(shard.alias("shard"), "key").agg(F.sum("n").alias("n"))
+    counted = occurrences.groupBy(shard.alias("shard"), "key").agg(F.sum("n").alias("n"))
     return counted.where(F.col("n") >= F.element_at(F.array(*map(F.lit, supports)), F.col("shard") + 1)).select("key").distinct()
 
 
 def _counted(docs: DataFrame, longest: int, frequent) -> DataFrame:
-    """(lang, phrase, size, n): how often every candidate occurs; size 0 counts all words of the language."""
+    """(lang, phrase, size, n): how often every phrase of a set occurs; size 0 counts all words of the language."""
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = PhraseSet(frequent.value)
         counts: dict[int, int] = {}
@@ -165,10 +179,12 @@ def frequent_phrases(docs: DataFrame, least: int = 30, longest: int = 4, shards:
     total = max(sum(shares.values()), 1)
     supports = [-(-least * shares.get(shard, 0) // total) or 1 for shard in range(shards)]
     context = docs.sparkSession.sparkContext
-    short = stored(_mined(docs, 2, supports), "short-phrases")
+    short = stored(_mined(_occurrences(docs, 2, _all_phrases), supports), "short-phrases")
     pairs = context.broadcast(_phrase_set(short))
-    candidates = stored(short.unionByName(_mined(docs, longest, supports, pairs)), "phrases")
-    return _counted(docs, longest, context.broadcast(_phrase_set(candidates))).where((F.col("n") >= least) | (F.col("size") == 0))
+    candidates = stored(short.unionByName(_mined(_occurrences(docs, longest, _long_enough, pairs), supports)), "phrases")
+    found = _occurrences(docs, longest, _members, context.broadcast(_phrase_set(candidates)))
+    frequent = stored(found.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("key"), "frequent-phrases")
+    return _counted(docs, longest, context.broadcast(_phrase_set(frequent))).where((F.col("n") >= least) | (F.col("size") == 0))
 
 
 def _part(start, length) -> F.Column:
