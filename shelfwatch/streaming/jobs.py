@@ -11,9 +11,9 @@ answer for any split of the input into micro-batches.
 from __future__ import annotations
 
 import os
+from collections import defaultdict
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +30,7 @@ from shelfwatch.functions.ids import derived_id
 from shelfwatch.plans.ingest import IDENTITY_KEY, lots_from_receipts, receipt_movements, receipt_prechecks
 from shelfwatch.session import fresh_dir
 from shelfwatch.sources.tables import Tables
+from shelfwatch.streaming.keyed_state import fold_with_state, recall, remember, state_of
 from shelfwatch.streaming.sources import ARRIVED, read_epochs, read_stream, sink_of, with_arrival, write_epoch
 
 
@@ -392,22 +393,22 @@ def stream_hourly_dispense(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 TOTALS_DELTA = T.StructType([T.StructField("organization_id", T.StringType()),
                              T.StructField("d_lots", T.LongType()), T.StructField("d_units", T.LongType())])
-LOT_VERSION_STATE = T.StructType([T.StructField("organization_id", T.StringType()),
-                                  T.StructField("counted", T.BooleanType()), T.StructField("units", T.LongType())])
+LOT_VERSION_STATE = state_of(organization_id=T.StringType(), counted=T.BooleanType(), units=T.LongType())
 
 
 def _retract_and_add(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Signed per-tenant deltas for one lot: retract its stored version, add the newest one."""
-    newest = pd.concat(list(chunks), ignore_index=True).sort_values(["modified", "file", "row"]).iloc[-1]
-    rows = []
-    if state.exists:
-        org, counted, units = state.get
-        if counted:
-            rows.append((org, -1, -int(units)))
-    if newest["counted"]:
-        rows.append((newest["organization_id"], 1, int(newest["units"])))
-    state.update((newest["organization_id"], bool(newest["counted"]), int(newest["units"])))
-    yield pd.DataFrame(rows, columns=TOTALS_DELTA.fieldNames())
+    """Signed per-tenant deltas for a group of lots: retract their stored versions, add the newest ones."""
+    pdf = pd.concat(list(chunks), ignore_index=True).sort_values(["modified", "file", "row"])
+    lots, totals = recall(state), defaultdict(lambda: [0, 0])
+    newest = pdf.drop_duplicates("id", keep="last")
+    for lot, *version in zip(*(newest[c].tolist() for c in ("id", "organization_id", "counted", "units"))):
+        for sign, (org, counted, units) in ((-1, lots.get(lot, (None, False, 0))), (1, version)):
+            if counted:
+                totals[org][0] += sign
+                totals[org][1] += sign * units
+        lots[lot] = tuple(version)
+    remember(state, lots)
+    yield pd.DataFrame([(org, *sums) for org, sums in totals.items()], columns=TOTALS_DELTA.fieldNames())
 
 
 def run_stream_stock_totals(spark: SparkSession, tables_dir: str, out_root: str, checkpoint: str,
@@ -421,8 +422,7 @@ def run_stream_stock_totals(spark: SparkSession, tables_dir: str, out_root: str,
     lots = (with_arrival(read_stream(spark, tables_dir, "stock_lot", max_files))
             .select("id", "organization_id", "arrived.*", F.coalesce(live_active_lot(), F.lit(False)).alias("counted"),
                     F.coalesce(F.col("quantity_on_hand"), F.lit(0).cast("long")).alias("units")))
-    deltas = lots.groupBy("id").applyInPandasWithState(
-        _retract_and_add, TOTALS_DELTA, LOT_VERSION_STATE, "append", GroupStateTimeout.NoTimeout)
+    deltas = fold_with_state(lots, F.col("id"), _retract_and_add, TOTALS_DELTA, LOT_VERSION_STATE)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         write_epoch(batch, os.path.join(out_root, "deltas"), epoch_id)
