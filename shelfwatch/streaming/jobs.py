@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 from collections import defaultdict
 from collections.abc import Iterator
+from operator import itemgetter
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -56,61 +57,46 @@ LEDGER_OUT = T.StructType([
     T.StructField("reason", T.StringType()), T.StructField("occurred_at", T.TimestampType()),
     T.StructField("recorded_at", T.TimestampType()),
 ])
-LEDGER_STATE = T.StructType([
-    T.StructField("balance", T.LongType()), T.StructField("last_seq", T.LongType()),
-    T.StructField("last_id", T.StringType()),
-])
-
-
-def _one_frame(chunks: Iterator[pd.DataFrame]) -> pd.DataFrame:
-    frames = list(chunks)
-    return frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-
+LEDGER_STATE = state_of(balance=T.LongType(), last_seq=T.LongType(), last_id=T.StringType())
 
 _LEDGER_IN = ["id", "batch_id", "seq", "organization_id", "location_id", "product_id", "quantity_delta", "reason",
               "occurred_at", "recorded_at"]
 
 
 def _ledger_fold(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Guarded fold of one lot's rows in this micro-batch, continuing from the stored state.
+    """Guarded fold of the rows that a group of lots has in this micro-batch, continuing from the stored state.
 
-    State is (balance, last applied (seq, id)); a row at or before that key is
+    Per lot, state is (balance, last applied (seq, id)); a row at or before that key is
     a redelivered copy and is skipped, so replays add nothing.
     """
-    pdf = _one_frame(chunks)
-    seqs, ids, deltas = pdf["seq"].tolist(), pdf["id"].tolist(), pdf["quantity_delta"].tolist()
-    order = sorted(range(len(seqs)), key=lambda i: (seqs[i], ids[i]))
-    known = pdf["lot_ref"].iat[0] is not None and pdf["lot_ref"].iat[0] == pdf["lot_ref"].iat[0]
-    floor = int(pdf["lot_floor"].iat[0]) if known else 0
-    stored = pdf["lot_stored_status"].iat[0] if known else None
-    fixed = stored if stored in ("quarantined", "disposed") else None
-    if state.exists:
-        balance, last_seq, last_id = state.get
-    else:
-        balance, last_seq, last_id = 0, None, None
+    pdf = pd.concat(list(chunks), ignore_index=True)
+    lots = recall(state)
     keep, verdicts, afters, statuses = [], [], [], []
-    for i in order:
-        if last_seq is not None and (seqs[i], ids[i]) <= (last_seq, last_id):
+    read = ("seq", "id", "batch_id", "quantity_delta", "lot_ref", "lot_floor", "lot_stored_status")
+    for seq, id_, lot, d, ref, floor, stored, i in sorted(zip(*(pdf[c].tolist() for c in read), range(len(pdf))),
+                                                          key=itemgetter(0, 1)):
+        balance, last_seq, last_id = lots.get(lot, (0, None, None))
+        if last_seq is not None and (seq, id_) <= (last_seq, last_id):
             continue
-        last_seq, last_id = seqs[i], ids[i]
-        d, after = deltas[i], None
+        known, after = isinstance(ref, str), None
         if d == 0:
             verdict = ZERO_DELTA
         elif not known:
             verdict = UNKNOWN_LOT
+        elif balance + d < 0:
+            verdict = INSUFFICIENT
+        elif balance + d < floor:
+            verdict = BELOW_RESERVED
         else:
-            nb = balance + d
-            if nb < 0:
-                verdict = INSUFFICIENT
-            elif nb < floor:
-                verdict = BELOW_RESERVED
-            else:
-                verdict, balance, after = ACCEPTED, nb, nb
+            verdict, balance = ACCEPTED, int(balance + d)
+            after = balance
+        lots[lot] = balance, int(seq), id_
         keep.append(i)
         verdicts.append(verdict)
         afters.append(after)
+        fixed = stored if stored in ("quarantined", "disposed") else None
         statuses.append(None if not known else fixed or ("depleted" if balance == 0 else "active"))
-    state.update((int(balance), int(last_seq) if last_seq is not None else None, last_id))
+    remember(state, lots)
     out = pdf[_LEDGER_IN].take(keep)
     out.columns = ["movement_id"] + _LEDGER_IN[1:]
     out["verdict"] = verdicts
@@ -133,8 +119,7 @@ def run_stream_ledger(spark: SparkSession, tables_dir: str, out_root: str, check
         F.col("status").alias("lot_stored_status"))
     feed = read_stream(spark, tables_dir, "stock_movement", max_files)
     joined = feed.join(lots, feed["batch_id"] == lots["lot_ref"], "left")
-    decided = joined.groupBy("batch_id").applyInPandasWithState(
-        _ledger_fold, LEDGER_OUT, LEDGER_STATE, "append", GroupStateTimeout.NoTimeout)
+    decided = fold_with_state(joined, F.col("batch_id"), _ledger_fold, LEDGER_OUT, LEDGER_STATE)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         batch = batch.persist()

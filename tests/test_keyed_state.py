@@ -26,3 +26,16 @@ def test_totals_retract_each_lot_of_a_group():
     assert folded(jobs._retract_and_add, state, columns, ("a", "t", 1, "f", 0, True, 5), ("b", "t", 1, "f", 1, True, 7)) == [("t", 2, 12)]
     assert folded(jobs._retract_and_add, state, columns, ("a", "t", 2, "g", 0, False, 5), ("b", "u", 2, "g", 1, True, 1)) == [
         ("t", -2, -12), ("u", 1, 1)]
+
+
+def test_ledger_keeps_the_balances_of_a_group_of_lots_apart():
+    columns = [*jobs._LEDGER_IN, "lot_ref", "lot_floor", "lot_stored_status"]
+
+    def move(seq, lot, delta):
+        return (f"m{seq}", lot, seq, "t", "o", "p", delta, "sale", pd.NaT, pd.NaT, lot, 0, "active")
+
+    state = Remembered()
+    assert [r[-3:] for r in folded(jobs._ledger_fold, state, columns, move(2, "b", 3), move(1, "a", 5))] == [
+        ("accepted", 5, "active"), ("accepted", 3, "active")]
+    later = folded(jobs._ledger_fold, state, columns, move(2, "b", 3), move(3, "b", -5), move(4, "a", -5))
+    assert [(r[0], r[-3], r[-1]) for r in later] == [("m3", "insufficient_stock", "active"), ("m4", "accepted", "depleted")]
