@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.state import GroupState
 
 from shelfwatch.functions.predicates import DISPENSE_REASONS, live_active_lot
 from shelfwatch.operators.ledger import (
@@ -186,7 +186,7 @@ ALERT_OUT = T.StructType([T.StructField("event_id", T.StringType()),
                           T.StructField("fired_at", T.TimestampType())])
 
 
-ALERT_STATE = T.StructType([T.StructField("stored_event_id", T.StringType())])
+ALERT_STATE = state_of(stored_event_id=T.StringType())
 
 
 def _alert_key() -> Column:
@@ -195,13 +195,13 @@ def _alert_key() -> Column:
 
 
 def _store_first(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Store the first event of a key, once: later events and replays of the key store nothing."""
-    if state.exists:
-        return
+    """Store the first event of every key, once: later events and replays of the key store nothing."""
     pdf = pd.concat(list(chunks), ignore_index=True).sort_values(["fired_at", "event_id"], kind="mergesort")
-    first = pdf.iloc[[0]][ALERT_OUT.fieldNames()]
-    state.update((first["event_id"].iloc[0],))
-    yield first
+    stored = recall(state)
+    first = pdf.drop_duplicates("_key")
+    first = first[~first["_key"].isin(list(stored))]
+    remember(state, stored | {k: (event,) for k, event in zip(first["_key"], first["event_id"])})
+    yield first[ALERT_OUT.fieldNames()]
 
 
 def run_stream_alert_dedup(spark: SparkSession, tables_dir: str, out_root: str, checkpoint: str,
@@ -216,8 +216,7 @@ def run_stream_alert_dedup(spark: SparkSession, tables_dir: str, out_root: str,
     """
     events = read_stream(spark, tables_dir, "alert_event", max_files).select(
         F.col("id").alias("event_id"), "alert_rule_id", "batch_id", "fired_at")
-    first = events.withColumn("_key", _alert_key()).groupBy("_key").applyInPandasWithState(
-        _store_first, ALERT_OUT, ALERT_STATE, "append", GroupStateTimeout.NoTimeout)
+    first = fold_with_state(events.withColumn("_key", _alert_key()), F.col("_key"), _store_first, ALERT_OUT, ALERT_STATE)
     own, others = sink_of(spark, out_root, checkpoint)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
@@ -246,8 +245,7 @@ RECEIPT_OUT = T.StructType([
 ])
 
 
-RECEIPT_STATE = T.StructType([T.StructField("winner", T.StringType()),
-                              T.StructField("decided", T.ArrayType(T.StringType()))])
+RECEIPT_STATE = state_of(winner=T.StringType(), decided=T.ArrayType(T.StringType()))
 _RECEIPT_PASS = [  # receipt fields carried through the keyed decision for the writers
     ("organization_id", T.StringType()), ("product_id", T.StringType()), ("supplier_id", T.StringType()),
     ("batch_number", T.StringType()), ("manufactured_date", T.DateType()), ("quantity", T.LongType()),
@@ -260,30 +258,33 @@ _DECIDED_SCHEMA = T.StructType([T.StructField("id", T.StringType()), T.StructFie
 
 
 def _decide_receipts(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Verdicts for one key: a lot identity (first accepted request wins) or one request id.
+    """Verdicts for a group of keys: lot identities (first accepted request wins) and single request ids.
 
-    State keeps the identity's winner and every request id already decided,
+    State keeps an identity's winner and every request id already decided,
     so resubmits are skipped and later micro-batches still see the winner.
     """
     pdf = pd.concat(list(chunks), ignore_index=True).sort_values(["received_at", "id"], kind="mergesort")
-    winner, decided = state.get if state.exists else (None, [])
-    decided = set(decided or [])
-    out = []
-    for r in pdf.itertuples(index=False):
-        if r.id in decided:
+    known = {k: (winner, dict.fromkeys(ids)) for k, (winner, ids) in recall(state).items()}
+    keep, verdicts = [], []
+    for i, (name, id_, pre_code, held, number) in enumerate(zip(*(pdf[c].tolist() for c in (
+            "_key", "id", "pre_code", "held", "batch_number")))):
+        winner, decided = known.get(name, (None, {}))
+        if id_ in decided:
             continue
-        decided.add(r.id)
-        if isinstance(r.pre_code, str):
-            verdict = r.pre_code
-        elif isinstance(r.batch_number, str) and (r.held or winner is not None):
+        decided[id_] = None
+        if isinstance(pre_code, str):
+            verdict = pre_code
+        elif isinstance(number, str) and (held or winner is not None):
             verdict = "conflict"
         else:
             verdict = "accepted"
-            if isinstance(r.batch_number, str):
-                winner = r.id
-        out.append((r.id, verdict) + tuple(getattr(r, n) for n, _ in _RECEIPT_PASS))
-    state.update((winner, sorted(decided)))
-    yield pd.DataFrame(out, columns=_DECIDED_SCHEMA.fieldNames())
+            if isinstance(number, str):
+                winner = id_
+        known[name] = winner, decided
+        keep.append(i)
+        verdicts.append(verdict)
+    remember(state, {k: (winner, list(ids)) for k, (winner, ids) in known.items()})
+    yield pdf.take(keep).assign(verdict=verdicts)[_DECIDED_SCHEMA.fieldNames()]
 
 
 def run_stream_receipt_intake(spark: SparkSession, tables_dir: str, out_root: str, checkpoint: str,
@@ -304,8 +305,7 @@ def run_stream_receipt_intake(spark: SparkSession, tables_dir: str, out_root: st
     keyed = pre.withColumn("_key", key).select(
         "_key", "id", F.col("_pre").alias("pre_code"), F.col("_held").alias("held"),
         *[n for n, _ in _RECEIPT_PASS])
-    decided = keyed.groupBy("_key").applyInPandasWithState(
-        _decide_receipts, _DECIDED_SCHEMA, RECEIPT_STATE, "append", GroupStateTimeout.NoTimeout)
+    decided = fold_with_state(keyed, F.col("_key"), _decide_receipts, _DECIDED_SCHEMA, RECEIPT_STATE)
     verdict_root = os.path.join(out_root, "verdicts")
     lot_root = os.path.join(out_root, "lots")
     move_root = os.path.join(out_root, "movements")

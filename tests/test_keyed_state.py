@@ -39,3 +39,16 @@ def test_ledger_keeps_the_balances_of_a_group_of_lots_apart():
         ("accepted", 5, "active"), ("accepted", 3, "active")]
     later = folded(jobs._ledger_fold, state, columns, move(2, "b", 3), move(3, "b", -5), move(4, "a", -5))
     assert [(r[0], r[-3], r[-1]) for r in later] == [("m3", "insufficient_stock", "active"), ("m4", "accepted", "depleted")]
+
+
+def test_receipts_of_a_group_conflict_only_within_their_identity():
+    columns = ["_key", "id", "pre_code", "held", *(name for name, _ in jobs._RECEIPT_PASS)]
+
+    def request(key, id_):
+        given = {"_key": key, "id": id_, "held": False, "batch_number": "B1", "received_at": pd.Timestamp("2026-01-01")}
+        return tuple(given.get(c) for c in columns)
+
+    state = Remembered()
+    assert [r[:2] for r in folded(jobs._decide_receipts, state, columns, request("x", "1"), request("y", "2"), request("x", "3"))] == [
+        ("1", "accepted"), ("2", "accepted"), ("3", "conflict")]
+    assert [r[:2] for r in folded(jobs._decide_receipts, state, columns, request("y", "2"), request("y", "4"))] == [("4", "conflict")]
