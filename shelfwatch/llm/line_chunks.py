@@ -1,10 +1,13 @@
 """Removal of multi-line passages that documents repeat.
 
-A passage of any length is a chain of neighbouring lines, two by two. Every such
-pair is hashed, and a pair that also stands further up or in a document with a
-lower id goes. Pairs overlap, so together they cover the whole repeated passage,
-from its first line to its last. Passages with hardly any text, such as the closing
-braces of programs, stay.
+1. A rolling hash over the lines cuts every document into chunks. It sees two lines at a time, so equal text is cut
+   alike wherever it stands. A chunk that also stands further up or in a document with a lower id goes whole.
+2. Repeats seldom start and end with a chunk. They are grown line by line: every two neighbouring lines between chunks,
+   and inside chunks that stand nowhere earlier, are compared too. Such pairs overlap, so together with the chunks
+   they cover a repeated passage from its first line to its last, be it of two lines only.
+3. Both are found by hash. Before lines go, their text is compared with that of the first copy.
+
+Passages with hardly any text, such as the closing braces of programs, stay.
 """
 
 from __future__ import annotations
@@ -20,8 +23,11 @@ from shelfwatch.operators.components import stored
 from shelfwatch.llm.texts import describe_texts
 from shelfwatch.sources.tables import table_path
 
-PAIRS = "pairs array<struct<hash:binary,first:int,last:int>>"
-
+#: Lines ``first`` to ``last``, of which ``skip`` at the start are no part of what a repeat covers.
+SPAN = "hash:binary,first:int,last:int,skip:int"
+CHUNKS = f"chunks array<struct<{SPAN},pairs:array<struct<{SPAN}>>>>, links array<struct<{SPAN}>>"
+#: Lines in a chunk on average. Short chunks find short passages whole.
+CHUNK_LINES = 3
 
 #: Letters and digits that a passage needs to count as one.
 LEAST_TEXT = 8
@@ -39,31 +45,70 @@ def _with_text(lines: list[str], gone: set[int]) -> set[int]:
     return kept
 
 
-def line_pairs(text: str) -> tuple[list[dict]]:
-    """Every two neighbouring lines of text with the blank lines between them: hash, and numbers of the lines they cover."""
+def _hash(parts: list[bytes]) -> bytes:
+    # With 16 bytes, different lines hardly ever meet in one hash at any size of corpus.
+    return hashlib.blake2b(b"".join(parts), digest_size=16).digest()
+
+
+def line_chunks(text: str) -> tuple[list[dict], list[dict]]:
+    """Chunks of two or more lines with the pairs of neighbouring lines in them, and the pairs that lie in no chunk.
+
+    Blank lines count to the pair around them. They neither start nor end a chunk.
+    """
     lines = text.split("\n")
-    # With 16 bytes, different lines do not meet in one hash at any size of corpus.
-    hashes = [hashlib.blake2b(line.encode(), digest_size=16).digest() for line in lines]
-    found, before = [], None
+    hashes = [_hash([line.encode()]) for line in lines]
+    chunks, links, pairs = [], [], []
+    start = before = latest = None
+    rolled = 0
+
+    def close() -> None:
+        if pairs:
+            chunks.append({"hash": _hash(hashes[start:before + 1]), "first": start, "last": before, "skip": 0, "pairs": pairs})
+
     for i, line in enumerate(lines):
         if not line or line.isspace():
             continue
         if before is not None:
-            pair = hashlib.blake2b(b"".join(hashes[before:i + 1]), digest_size=16).digest()
+            pair = _hash(hashes[before:i + 1])
             # In a line said three times, the second pair shares a line with the first and covers only the rest.
-            shared = bool(found) and found[-1]["hash"] == pair
-            found.append({"hash": pair, "first": before + shared, "last": i})
-        before = i
-    return (found,)
+            found = {"hash": pair, "first": before, "last": i, "skip": int(pair == latest)}
+            latest = pair
+            if rolled % CHUNK_LINES:
+                pairs.append(found)
+            else:
+                close()
+                links.append(found)
+                start, pairs = i, []
+        else:
+            start = i
+        before, rolled = i, (rolled << 8 | hashes[i][0]) & 0xFFFF
+    close()
+    return chunks, links
+
+
+def _kept_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(hash, kept) from (text, spans): the text of every span."""
+    for batch in batches:
+        hashes, kept = [], []
+        for text, spans in zip(*(column.to_pylist() for column in batch.columns)):
+            lines = text.split("\n")
+            hashes += [span["hash"] for span in spans]
+            kept += ["\n".join(lines[span["first"]:span["last"] + 1]) for span in spans]
+        yield pa.RecordBatch.from_arrays([pa.array(hashes, pa.binary()), pa.array(kept, pa.string())], ["hash", "kept"])
+
+
+def _covered(lines: list[str], spans: list[dict]) -> set[int]:
+    """Numbers of the lines that repeat the first copy of a span letter for letter."""
+    return {i for s in spans if "\n".join(lines[s["first"]:s["last"] + 1]) == s["kept"] for i in range(s["first"] + s["skip"], s["last"] + 1)}
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, text, pairs) without the lines that the pairs cover, and how many passages and lines those were."""
+    """(doc_id, text, spans) without the lines that the spans cover, and how many passages and lines those were."""
     for batch in batches:
         texts, passages, removed = [], [], []
-        for text, pairs in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-            lines = text.split("\n") if pairs else []
-            gone = _with_text(lines, {i for pair in pairs or () for i in range(pair["first"], pair["last"] + 1)})
+        for text, spans in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+            lines = text.split("\n") if spans else []
+            gone = _with_text(lines, _covered(lines, spans or []))
             texts.append("\n".join(line for i, line in enumerate(lines) if i not in gone) if gone else text)
             passages.append(sum(i - 1 not in gone for i in gone))
             removed.append(len(gone))
@@ -72,6 +117,17 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "text", "chunks_removed", "lines_removed"])
 
 
+IDS = ["doc_id", "version"]
+#: Order of copies: by document, then down the text.
+PLACE = "struct(doc_id, version, last, first)"
+
+
+def _first_copies(spans: DataFrame) -> DataFrame:
+    """(hash, keeper): where a span that stands in several places stands first."""
+    return (spans.groupBy("hash").agg(F.min(F.expr(PLACE)).alias("keeper"), F.max(F.expr(PLACE)).alias("latest"))
+            .where("keeper <> latest").select("hash", "keeper"))
+
+
 def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
     """(doc_id, text, chunks_removed, lines_removed) for every row of ``docs`` (doc_id, text, any other columns).
 
@@ -80,15 +136,26 @@ def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
     keep their text; rows that repeat a doc_id with the same text are one document. Blank lines alone are no passage.
     """
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("version"))
-    ids = ["doc_id", "version"]
     named = docs.where("doc_id is not null and text is not null")
-    pairs = stored(describe_texts(named.select(*ids, "text"), PAIRS, line_pairs).select(*ids, F.inline("pairs")), "pairs")
-    place = F.struct("doc_id", "version", "last")
-    repeated = (pairs.groupBy("hash").agg(F.min(place).alias("keeper"), F.max(place).alias("latest"))
-                .where("keeper <> latest").select("hash", "keeper"))
-    removed = (pairs.join(repeated, "hash").where(place > F.col("keeper"))
-               .groupBy(*ids).agg(F.collect_set(F.struct("first", "last")).alias("pairs")))
-    return docs.join(removed, ids, "left").select("doc_id", "text", "pairs").mapInArrow(
+    span = [*IDS, "hash", "first", "last", "skip"]
+    cut = stored(describe_texts(named.select(*IDS, "text"), CHUNKS, line_chunks), "chunks")
+    chunks = cut.select(*IDS, F.inline("chunks"))
+    first_chunks = stored(_first_copies(chunks), "first-chunks")
+    marked = chunks.join(first_chunks, "hash", "left")
+    # The lines of a copied chunk are settled; only those of other chunks are compared two by two.
+    copied = F.expr(f"coalesce({PLACE} > keeper, false)")
+    spans = marked.withColumn("copied", copied).select(*IDS, "copied", F.inline(F.when(F.col("copied"), F.array(F.struct(*span[2:]))).otherwise(F.col("pairs"))))
+    rest = stored(spans.unionByName(cut.select(*IDS, F.lit(False).alias("copied"), F.inline("links"))), "line-pairs")
+    pairs = rest.where("not copied")
+    first_pairs = stored(_first_copies(pairs), "first-pairs")
+    repeated = rest.where("copied").select(*span).unionByName(
+        pairs.join(first_pairs, "hash").where(f"{PLACE} > keeper").select(*span))
+    keepers = (first_chunks.unionByName(first_pairs).groupBy("hash").agg(F.min("keeper").alias("keeper")).select("hash", "keeper.*")
+               .groupBy(*IDS).agg(F.collect_list(F.struct("hash", "first", "last")).alias("spans")))
+    kept = named.join(keepers, IDS).select("text", "spans").mapInArrow(_kept_lines, "hash binary, kept string")
+    removed = stored(repeated.join(kept, "hash").groupBy(*IDS).agg(
+        F.collect_set(F.struct("first", "last", "skip", "kept")).alias("spans")), "repeats")
+    return docs.join(removed, IDS, "left").select("doc_id", "text", "spans").mapInArrow(
         _cut, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text string, chunks_removed int, lines_removed int")
 
 

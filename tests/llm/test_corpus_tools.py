@@ -218,6 +218,46 @@ def test_short_repeated_passages_go_whole(spark):
     assert [(rows[i].chunks_removed, rows[i].lines_removed) for i in range(1, 6)] == [(1, n) for n in (2, 3, 4, 6, 10)]
 
 
+def test_chunks_are_cut_alike_wherever_text_stands():
+    lines = [" ".join(made_up(i, 8)) for i in range(60)]
+    alone, inside = ({c["hash"] for c in line_chunks.line_chunks("\n".join(text))[0]} for text in (lines, ["one", "two", "", *lines, "end"]))
+    # Only the chunks at both ends depend on what stands around the passage.
+    assert len(alone) >= 8 and len(alone - inside) <= 2
+
+
+def left_without_repeats(texts, least=8):
+    """Texts without the lines of every two neighbouring lines that stand further up or in an earlier text."""
+    seen, want = set(), []
+    for text in texts:
+        lines, gone, latest = text.split("\n"), set(), None
+        filled = [i for i, line in enumerate(lines) if line.strip()]
+        for a, b in zip(filled, filled[1:]):
+            pair = tuple(lines[a:b + 1])
+            if pair in seen:
+                gone |= set(range(a + (pair == latest), b + 1))
+            seen.add(pair)
+            latest = pair
+        runs = []
+        for i in sorted(gone):
+            runs = [*runs[:-1], [*runs[-1], i]] if runs and runs[-1][-1] == i - 1 else [*runs, [i]]
+        gone = {i for run in runs if sum(c.isalnum() for n in run for c in lines[n]) >= least for i in run}
+        want.append("\n".join(line for i, line in enumerate(lines) if i not in gone))
+    return want
+
+
+def test_repeated_passages_equal_brute_force(spark):
+    rnd = random.Random(11)
+    lines = [" ".join(made_up(i, 2)) for i in range(12)] + ["", "  ", "}", "said again"]
+    texts = ["\n".join(rnd.choices(lines, k=rnd.randint(0, 12)) + rnd.choices([f"own {i} a", f"own {i} b"], k=rnd.randint(0, 6))) for i in range(150)]
+    rows = {r.doc_id: r.text for r in line_chunks.drop_repeated_chunks(docs_of(spark, texts)).collect()}
+    assert [rows[i] for i in range(len(texts))] == left_without_repeats(texts)
+
+
+def test_lines_with_equal_hashes_and_other_text_stay():
+    spans = [{"first": 0, "last": 1, "skip": 0, "kept": "one\ntwo"}, {"first": 2, "last": 3, "skip": 0, "kept": "other\ntext"}]
+    assert line_chunks._covered(["one", "two", "three", "four"], spans) == {0, 1}
+
+
 def test_closing_braces_of_unrelated_programs_stay(spark):
     texts = [f"def {a}:\n    if {a} {{\n        go({a})\n    }}\n}}\n\n{a} done" for a in made_up(3, 4)]
     rows = {r.doc_id: r.text for r in line_chunks.drop_repeated_chunks(docs_of(spark, texts)).collect()}
