@@ -19,20 +19,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.shingles import BYTE_VALUES, chained, hashed_words, mixed, outside
+from shelfwatch.llm.shingles import BASE, BYTE_VALUES, hashed_words, mixed, outside
 from shelfwatch.operators.components import stored
 from shelfwatch.sources.tables import table_path
 
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 BETWEEN_WORDS = outside(BREAKS + b" \t")
 BREAKING = ~outside(BREAKS)
+LOWERED = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 SHARDS = 10
 #: Bits of the set of frequent phrases: 16 for each phrase, at most 32 MB in all.
 BITS_PER_PHRASE, MOST_BITS = 16, 1 << 28
 #: Bytes of text whose phrases a task holds at once.
 HELD_BYTES = 1 << 21
-#: Different phrases that a task counts before it passes them on.
-HELD_PHRASES = 200_000
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,14 +44,39 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield batch.slice(start, end - start)
 
 
-def _phrases(text, seed: int, longest: int) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray, np.ndarray]:
-    """Keys of the phrases of 1 to ``longest`` words at every word, which of them lie in one piece, and the words' places."""
-    words, starts, ends = hashed_words(text, BYTE_VALUES, BETWEEN_WORDS)
-    pieces = np.searchsorted(np.flatnonzero(BREAKING[np.frombuffer(text, np.uint8)]), starts)
-    sizes = range(1, min(longest, len(words)) + 1)
-    keys = [mixed(chained(words, n) ^ np.uint64(seed)) for n in sizes]
-    whole = [pieces[n - 1:] == pieces[:len(words) - n + 1] for n in sizes]
-    return keys, whole, starts, ends
+class Texts:
+    """The texts of a batch as one, a line each, with their words. Line ends part phrases, so none spans two texts."""
+
+    def __init__(self, texts: pa.Array) -> None:
+        self.codes = np.frombuffer(b"\n".join(text.as_buffer() for text in texts), np.uint8)
+        self.words, self.starts, self.ends = hashed_words(self.codes, BYTE_VALUES, BETWEEN_WORDS)
+        text_ends = np.cumsum([len(text.as_buffer()) + 1 for text in texts])
+        #: Number of the text that every word stands in.
+        self.rows = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(self.starts, text_ends), prepend=0))
+
+    def phrases(self, seeds: np.ndarray, longest: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """Keys of the phrases of 1 to ``longest`` words at every word, and which of them lie in one piece."""
+        pieces, seeds = np.cumsum(BREAKING[self.codes])[self.starts], seeds[self.rows]
+        keys, whole, runs = [], [], self.words
+        for n in range(1, min(longest, len(self.words)) + 1):
+            if n > 1:
+                runs = mixed(runs[:-1] * BASE + self.words[n - 1:])
+            keys.append(mixed(runs ^ seeds[:len(runs)]))
+            whole.append(pieces[n - 1:] == pieces[:len(runs)])
+        return keys, whole
+
+    def spelled(self, first: np.ndarray, last: np.ndarray) -> pa.Array:
+        """The phrases from word ``first`` to word ``last``, in lower case with one space between words."""
+        solid = BETWEEN_WORDS[self.codes]
+        kept = solid.copy()
+        kept[1:] |= solid[:-1]
+        places = np.concatenate([[0], np.cumsum(kept)])
+        letters = np.where(solid, LOWERED[self.codes], np.uint8(32))[kept]
+        starts = places[self.starts[first]]
+        lengths = places[self.ends[last]] - starts
+        offsets = np.concatenate([[0], np.cumsum(lengths)])
+        found = letters[np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])]
+        return pa.StringArray.from_buffers(len(first), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(found))
 
 
 class PhraseSet:
@@ -106,11 +130,8 @@ def _occurrences(docs: DataFrame, longest: int, chosen: Callable, known=None) ->
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         members = known and PhraseSet(known.value)
         for batch in _slices(rows):
-            found = [np.empty(0, np.uint64)]
-            for seed, text in zip(batch.column(0).to_numpy().view(np.uint64), batch.column(1)):
-                keys, whole, _, _ = _phrases(text.as_buffer(), seed, longest)
-                found += chosen(keys, whole, members)
-            keys, counts = np.unique(np.concatenate(found), return_counts=True)
+            found = chosen(*Texts(batch.column(1)).phrases(batch.column(0).to_numpy().view(np.uint64), longest), members)
+            keys, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *found]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "n"])
 
     return docs.select("seed", "text").mapInArrow(batches, "key long, n long")
@@ -125,42 +146,22 @@ def _mined(occurrences: DataFrame, supports: list[int]) -> DataFrame:
 
 def _counted(docs: DataFrame, longest: int, frequent) -> DataFrame:
     """(lang, phrase, size, n): how often every phrase of a set occurs; size 0 counts all words of the language."""
+    names = ["lang", "phrase", "size", "n"]
+
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = PhraseSet(frequent.value)
-        counts: dict[int, int] = {}
-        phrases: dict[int, tuple[str, str, int]] = {}
-        words: dict[str, int] = {}
-
-        def counted() -> pa.RecordBatch:
-            out = [(*phrases[key], n) for key, n in counts.items()] + [(lang, "", 0, n) for lang, n in words.items()]
-            for held in (counts, phrases, words):
-                held.clear()
-            return pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(list(zip(*out)) or [()] * 4, (pa.string(), pa.string(), pa.int32(), pa.int64()))],
-                ["lang", "phrase", "size", "n"])
-
         for batch in _slices(rows):
-            texts, langs = [t.as_buffer() for t in batch.column(1)], batch.column(2).to_pylist()
-            columns: tuple[list, ...] = ([], [], [], [], [])
-            for i, (seed, text) in enumerate(zip(batch.column(0).to_numpy().view(np.uint64), texts)):
-                keys, whole, starts, ends = _phrases(text, seed, longest)
-                words[langs[i]] = words.get(langs[i], 0) + len(starts)
-                for size, (k, w) in enumerate(zip(keys, whole), 1):
-                    at = np.flatnonzero(w & known.holds(k))
-                    for column, values in zip(columns, (k[at], np.full(len(at), i), starts[at], ends[at + size - 1], np.full(len(at), size))):
-                        column.append(values)
-            if columns[0]:
-                keys, *places = (np.concatenate(c) for c in columns)
-                keys, one, found = np.unique(keys, return_index=True, return_counts=True)
-                for key, n, i, start, end, size in zip(keys.tolist(), found.tolist(), *(p[one].tolist() for p in places)):
-                    if key in counts:
-                        counts[key] += n
-                    else:
-                        counts[key] = n
-                        phrases[key] = langs[i], b" ".join(texts[i][start:end].to_pybytes().lower().split()).decode(), size
-            if len(counts) > HELD_PHRASES:
-                yield counted()
-        yield counted()
+            texts, langs = Texts(batch.column(1)), batch.column(2)
+            keys, whole = texts.phrases(batch.column(0).to_numpy().view(np.uint64), longest)
+            at = [np.flatnonzero(w & known.holds(k)) for k, w in zip(keys, whole)]
+            sizes = np.repeat(np.arange(1, len(at) + 1), [len(a) for a in at])
+            first = np.concatenate([np.empty(0, np.int64), *at])
+            _, one, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *(k[a] for k, a in zip(keys, at))]), return_index=True, return_counts=True)
+            first, sizes = first[one], sizes[one]
+            yield pa.RecordBatch.from_arrays(
+                [langs.take(pa.array(texts.rows[first])), texts.spelled(first, first + sizes - 1), pa.array(sizes.astype(np.int32)), pa.array(counts)], names)
+            words = np.bincount(texts.rows, minlength=len(batch))
+            yield pa.RecordBatch.from_arrays([langs, pa.array([""] * len(batch)), pa.array(np.zeros(len(batch), np.int32)), pa.array(words)], names)
 
     return (docs.select("seed", "text", "lang").mapInArrow(batches, "lang string, phrase string, size int, n long")
             .groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")))
