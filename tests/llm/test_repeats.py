@@ -7,6 +7,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from shelfwatch.llm import conversation_trie, phrases, repeated_passages
@@ -117,6 +119,14 @@ def collocations_by_brute_force(docs, least, top):
     return sorted(want)
 
 
+def test_texts_read_together_stay_apart():
+    texts = phrases.Texts(pa.array(["", "Été  à\tPARIS", "", "one", "two, Three four"]))
+    assert texts.rows.tolist() == [1, 1, 1, 3, 4, 4, 4]
+    _, whole = texts.phrases(np.zeros(5, np.uint64), 3)
+    assert [np.flatnonzero(w).tolist() for w in whole] == [[*range(7)], [0, 1, 5], [0]]
+    assert texts.spelled(np.array([0, 5]), np.array([2, 6])).to_pylist() == ["Été à paris", "three four"]
+
+
 @pytest.mark.parametrize("partitions", [1, 4, 13])
 def test_collocations_equal_brute_force(spark, partitions):
     rnd = random.Random(8)
