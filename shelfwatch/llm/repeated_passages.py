@@ -6,6 +6,8 @@
    about five bytes each, to the task that holds their part of the index.
 3. Hits are extended on both sides: every window around a hit, in the probing and in the indexed document, meets
    its equals by a 128-bit hash. Windows that a lower document has too join to maximal repeats.
+
+Only texts that may take part in a repeat are shuffled; a small bitmap of hashed ids tells the others apart.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ from shelfwatch.sources.tables import table_path
 WINDOW = 50
 #: Blocks in one part of the index; a task holds one part at a time, in about 12 MB.
 PART_BLOCKS = 1_000_000
+#: Numbers of 64 bits in a bitmap of documents: at most 4 MB. With more documents it lets more of them pass, never fewer.
+BITMAP = 1 << 19
 EXACT = byte_values(bytes(range(256)))
 PACKED = "part int, probing boolean, ids binary, counts binary, prints binary"
 
@@ -170,6 +174,15 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield asked.select(["doc_id", "version", "at"]).filter(pa.array(ids > lowest[np.cumsum(new) - 1]))
 
 
+def _split(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows of ``docs`` whose doc_id may be among ``ids``, and those whose doc_id is not, without a shuffle of ``docs``."""
+    place = F.expr(f"pmod(xxhash64(cast(doc_id as long)), {64 * BITMAP})")
+    block, bit = F.shiftright(place, 6), F.expr("shiftleft(1L, cast(pmod(xxhash64(cast(doc_id as long)), 64) as int))")
+    marks = F.broadcast(ids.groupBy(block.alias("_block")).agg(F.bit_or(bit).alias("_bits")))
+    marked = (block == F.col("_block")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return docs.join(marks, marked, "left_semi"), docs.join(marks, marked, "left_anti")
+
+
 def _cut(window: int):
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
@@ -207,15 +220,17 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     part, low = F.pmod(F.shiftrightunsigned("hash", 32), F.lit(parts)), F.col("hash").bitwiseAND(0xFFFFFFFF)
     blocks = blocks.select("doc_id", F.shiftleft(part, 32).bitwiseOR(low).alias("key"))
     hits = stored(_hits(named, blocks, size, parts), "hits")
-    touched = (hits.unionByName(blocks.join(hits.select("key").distinct(), "key").select("doc_id", "key"))
-               .groupBy("doc_id").agg(F.collect_set("key").alias("keys")))
+    touched = stored(hits.unionByName(blocks.join(hits.select("key").distinct(), "key").select("doc_id", "key"))
+                     .groupBy("doc_id").agg(F.collect_set("key").alias("keys")), "touched")
     hashes = ["hash_1", "hash_2"]
-    windows = _windows(named.join(touched, "doc_id"), size, window, parts).repartition(*hashes).sortWithinPartitions(*hashes, "doc_id")
+    likely, _ = _split(named, touched)
+    windows = _windows(likely.join(touched, "doc_id"), size, window, parts).repartition(*hashes).sortWithinPartitions(*hashes, "doc_id")
     # Starts are gathered as bits, 64 places in a number, which aggregate without keeping lists.
     bits = (windows.mapInArrow(_repeated, "doc_id long, version long, at int").groupBy("doc_id", "version", F.expr("at div 64").alias("block"))
             .agg(F.bit_or(F.expr("shiftleft(1L, at % 64)")).alias("bits")))
     repeated = stored(bits.groupBy("doc_id", "version").agg(F.collect_list(F.struct("block", "bits")).alias("starts")), "repeated")
-    return (docs.join(repeated, ["doc_id", "version"], "left").select("doc_id", "text", "starts")
+    cut, whole = _split(docs, repeated)
+    return (cut.join(repeated, ["doc_id", "version"], "left").unionByName(whole, allowMissingColumns=True).select("doc_id", "text", "starts")
             .mapInArrow(_cut(window), "doc_id long, text string, n_words long, n_removed long"))
 
 

@@ -52,6 +52,20 @@ def test_passages_go_wherever_a_lower_document_has_them(spark, monkeypatch, part
     assert [r.text for r in rows if r.doc_id is None] == [same]
 
 
+def test_texts_without_repeats_are_not_shuffled(spark):
+    docs = spark.range(5000).selectExpr("nullif(id, 4999) as doc_id", "'made up' as text")
+    likely, others = repeated_passages._split(docs, spark.createDataFrame([(3,), (700,), (4998,)], "doc_id long"))
+    found, rest = ([r.doc_id for r in part.collect()] for part in (likely, others))
+    assert {3, 700, 4998} <= set(found) and len(found) < 10
+    assert sorted(found + rest, key=str) == sorted([*range(4999), None], key=str)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = repeated_passages.drop_repeated_passages(docs)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "LeftAnti" in plan and plan.count("SortMergeJoin") == 1
+
+
 def trie_by_brute_force(conversations: dict) -> list[tuple]:
     members: dict[tuple, list] = {}
     for c, turns in conversations.items():
